@@ -10,12 +10,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll.schema import FIELDS, LINEAGE
 
 RAW_COLUMNS = LINEAGE + FIELDS + ("source_system", "uploaded_at")
 PARTITION = "received_date"
 
+RAW_SCHEMA = T.StructType(
+    [
+        T.StructField("file_name", T.StringType()),
+        T.StructField("line_no", T.IntegerType()),
+        T.StructField("received_at", T.TimestampType()),
+        *(T.StructField(f, T.StringType()) for f in FIELDS),
+        T.StructField("source_system", T.StringType()),
+        T.StructField("uploaded_at", T.TimestampType()),
+        T.StructField(PARTITION, T.DateType()),
+    ]
+)
+
 
 def write_raw_zone(lines: DataFrame, path: str) -> None:
     """Store ``lines`` (raw columns plus tags), replacing the days they cover."""
@@ -32,4 +45,4 @@ def write_raw_zone(lines: DataFrame, path: str) -> None:
 
 def read_raw_zone(spark: SparkSession, path: str) -> DataFrame:
     """The landed lines, with the raw columns and tags."""
-    return spark.read.parquet(path).select(*RAW_COLUMNS)
+    return spark.read.schema(RAW_SCHEMA).parquet(path).select(*RAW_COLUMNS)
