@@ -18,9 +18,11 @@ _EDGE_SPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
 
 # A cased letter is upper, lower or title case.
 _CASED = r"\p{Lu}\p{Ll}\p{Lt}"
-# Zero-width split point in front of a cased letter that follows a non-cased character.
-_WORD_START = rf"(?<=[^{_CASED}])(?=[{_CASED}])"
-
+# A non-cased character followed by a cased letter: the letter starts a word.
+_BEFORE_WORD = rf"([^{_CASED}])(?=[{_CASED}])"
+# Private-use marker placed (with a space) in front of each word start, so that
+# initcap, which capitalises after spaces, capitalises exactly those letters.
+_MARK = "\ue000"
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -47,14 +49,12 @@ def title_case(c: Column | str) -> Column:
     """Upper-case each cased letter that starts the text or follows a non-cased character.
 
     Every other letter is lower-cased, so ``TWO-DAY`` gives ``Two-Day`` and
-    ``3d printers`` gives ``3D Printers``. Built from ``split``/``transform`` so it
-    stays inside the JVM.
+    ``3d printers`` gives ``3D Printers``. A marked space is inserted in front
+    of each such letter, ``initcap`` capitalises after spaces, and the marked
+    spaces are removed again; all three steps are code-generated built-ins.
     """
-    pieces = F.split(F.lower(_col(c)), _WORD_START, -1)
-    capitalised = F.transform(
-        pieces, lambda p: F.concat(F.upper(F.substring(p, 1, 1)), F.substring(p, 2, 1 << 30))
-    )
-    return F.array_join(capitalised, "")
+    marked = F.regexp_replace(F.lower(_col(c)), _BEFORE_WORD, "$1" + _MARK + " ")
+    return F.replace(F.initcap(marked), F.lit(_MARK + " "), F.lit(""))
 
 
 def standardize_label(c: Column | str) -> Column:

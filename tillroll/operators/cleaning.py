@@ -104,13 +104,32 @@ def prepare_lines(extract: DataFrame) -> DataFrame:
 
 
 def dedup_lines(lines: DataFrame) -> DataFrame:
-    """Keep the first line per (order_id, product_id) in source order; drop the rest."""
+    """Keep the first line per (order_id, product_id) in source order; drop the rest.
+
+    ``lines`` already carry the key values with missing tokens mapped to null.
+    """
     return keep_first(lines, DEDUP_KEYS, SOURCE_ORDER)
 
 
+def dedup_raw(extract: DataFrame) -> DataFrame:
+    """Raw lines, first per (order_id, product_id) with missing tokens read as null.
+
+    Deduplicating before cleaning means the cleaning expressions run after the
+    shuffle, in parallel and only on the lines that are kept.
+    """
+    keys = {f"_key_{k}": null_if_missing(k) for k in DEDUP_KEYS}
+    keyed = extract.withColumns(keys)
+    return keep_first(keyed, list(keys), SOURCE_ORDER).drop(*keys)
+
+
+def clean_lines(extract: DataFrame) -> DataFrame:
+    """Deduplicated lines with every cleaning rule applied, and the parse flags."""
+    return prepare_lines(dedup_raw(extract))
+
+
 def clean_sales(extract: DataFrame) -> DataFrame:
     """The cleaned, deduplicated order lines that feed the star schema."""
-    return dedup_lines(prepare_lines(extract)).select(*CLEAN_COLUMNS)
+    return clean_lines(extract).select(*CLEAN_COLUMNS)
 
 
 def dedup_keys(extract: DataFrame) -> DataFrame:

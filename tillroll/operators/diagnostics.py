@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.parse import parse_day_first, parse_decimal, parse_int
 from tillroll.functions.text import is_missing, null_if_missing
-from tillroll.operators.cleaning import DEDUP_KEYS, dedup_lines, prepare_lines
+from tillroll.operators.cleaning import DEDUP_KEYS, clean_lines
 from tillroll.operators.star import LOCATION_LOOKUP, Star
 from tillroll.schema import LINEAGE, PARSED, SOURCE_ORDER
 
@@ -97,15 +97,14 @@ def _long(df: DataFrame) -> DataFrame:
     return df.select(F.stack(F.lit(len(df.columns)), *pairs).alias("measure", "value"))
 
 
-def load_counts(extract: DataFrame, star: Star, lines: DataFrame | None = None) -> DataFrame:
+def load_counts(extract: DataFrame, star: Star, clean: DataFrame | None = None) -> DataFrame:
     """The counts a transform run reports, one row per measure.
 
-    ``lines`` are the prepared (not yet deduplicated) lines of ``extract``.
-    Every count is a one-row aggregate; plans that share the deduplication
-    shuffle reuse it.
+    ``clean`` are the deduplicated, cleaned lines of ``extract`` with their
+    parse flags. Every count is a one-row aggregate; plans that share the
+    deduplication shuffle reuse it.
     """
-    lines = prepare_lines(extract) if lines is None else lines
-    clean = dedup_lines(lines)
+    clean = clean_lines(extract) if clean is None else clean
     raw = extract.agg(F.count(F.lit(1)).alias("raw_rows"))
     kept = clean.agg(
         F.count(F.lit(1)).alias("clean_rows"),

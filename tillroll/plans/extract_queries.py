@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.operators import cleaning, diagnostics, reports
 from tillroll.operators.star import Star, build_star
 from tillroll.schema import LABELS, LINEAGE, MONEY
+from tillroll.session import run_dir
+from tillroll.sinks.staging import stage
 from tillroll.sources.tables import read_extract
 
 
@@ -22,9 +24,19 @@ def _clean(spark: SparkSession, base_dir: str) -> DataFrame:
     return cleaning.clean_sales(read_extract(spark, base_dir))
 
 
+def _staged_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cleaned, deduplicated lines with parse flags, staged once in a run folder.
+
+    The dimensions and the fact each read the staged table, so the extract is
+    deduplicated and cleaned once however many tables are built from it.
+    """
+    lines = cleaning.clean_lines(read_extract(spark, base_dir))
+    return stage(lines, f"{run_dir(spark, 'star')}/clean_lines")
+
+
 def built_star(spark: SparkSession, base_dir: str) -> Star:
     """The star built from the whole extract."""
-    return build_star(_clean(spark, base_dir))[0]
+    return build_star(_staged_lines(spark, base_dir).select(*cleaning.CLEAN_COLUMNS))[0]
 
 
 def extract_typed_read(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -112,14 +124,14 @@ def fact_orders(spark: SparkSession, base_dir: str) -> DataFrame:
 def load_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows read, duplicates removed, dimension sizes, fact rows and parse failures."""
     extract = read_extract(spark, base_dir)
-    lines = cleaning.prepare_lines(extract)
-    star = build_star(cleaning.dedup_lines(lines).select(*cleaning.CLEAN_COLUMNS))[0]
-    return diagnostics.load_counts(extract, star, lines)
+    clean = _staged_lines(spark, base_dir)
+    star = build_star(clean.select(*cleaning.CLEAN_COLUMNS))[0]
+    return diagnostics.load_counts(extract, star, clean)
 
 
 def location_lookup_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Addresses that match several location rows and so multiply fact rows."""
-    clean = _clean(spark, base_dir)
+    clean = _staged_lines(spark, base_dir).select(*cleaning.CLEAN_COLUMNS)
     star = build_star(clean)[0]
     return diagnostics.location_lookup_conflicts(clean, star.dim_location)
 

@@ -9,18 +9,28 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import audits, cleaning, reports, validation
-from tillroll.operators.star import Star, build_star, number_fact
+from tillroll.operators.star import (
+    Star,
+    build_dim_customer,
+    build_dim_date,
+    build_dim_location,
+    build_dim_product,
+    build_fact_lines,
+    build_star,
+    number_fact,
+)
 from tillroll.schema import DELIVERY, FACT_MEASURES
 from tillroll.session import run_dir, run_time
 from tillroll.sinks import jdbc, warehouse
 from tillroll.sinks.raw_zone import RAW_COLUMNS, read_raw_zone, write_raw_zone
+from tillroll.sinks.staging import stage
 from tillroll.sources.tables import read_deliveries, read_extract, read_warehouse, warehouse_names
 
 
@@ -94,19 +104,21 @@ def ingest(
 
 # Transform and publish ------------------------------------------------------------
 
+BUILT_NAMES = {n: n for n in ("dim_date", "dim_customer", "dim_product", "dim_location", "fact_orders")}
+
+
 @dataclass(frozen=True)
-class BuiltStar:
-    star: Star
-    fact_lines: DataFrame
-    excluded: DataFrame
+class Published:
+    counts: DataFrame
+    audit: DataFrame | None
+    version: str
 
 
-def build_from_raw(spark: SparkSession, raw_zone: str, deliveries: DataFrame) -> BuiltStar:
-    """Clean the landed lines of complete deliveries and build the star.
+def clean_from_raw(spark: SparkSession, raw_zone: str, deliveries: DataFrame, work_dir: str):
+    """Cleaned lines of the complete landed deliveries, staged; and the excluded deliveries.
 
     A landed delivery whose header lacks one of the twenty fields is left out
-    whole and listed in ``excluded``. The cleaned lines are checkpointed so the
-    five tables share one cleaning pass and lineage stays short.
+    whole and listed with the fields it misses.
     """
     raw = read_raw_zone(spark, raw_zone)
     landed = raw.select(*DELIVERY).distinct()
@@ -117,22 +129,47 @@ def build_from_raw(spark: SparkSession, raw_zone: str, deliveries: DataFrame) ->
     )
     keep = status.filter(F.col("complete")).select(*DELIVERY)
     lines = raw.join(keep, list(DELIVERY), "left_semi")
-    clean = cleaning.clean_sales(lines).checkpoint()
-    star, fact_lines = build_star(clean)
-    return BuiltStar(star, fact_lines, excluded)
+    return stage(cleaning.clean_sales(lines), f"{work_dir}/clean_sales"), excluded
 
 
-def publish_star(spark: SparkSession, built: BuiltStar, root: str) -> DataFrame:
-    """Number the fact and publish the five tables together; returns read-back counts."""
-    fact = number_fact(built.fact_lines)
-    return warehouse.publish(spark, replace(built.star, fact_orders=fact), root)
+def publish_clean(
+    spark: SparkSession, clean: DataFrame, root: str, work_dir: str,
+    audit_path: str | None = None, strict: bool = False,
+) -> Published:
+    """Build the star from staged clean lines and publish it as one new version.
+
+    Dimensions are written first and the fact is looked up against the
+    written dimensions; the fact lines are staged, numbered with ``fact_id``
+    along a range partitioning on ``date_key`` that the fact write reuses.
+    With ``audit_path`` the written tables are audited before the marker is
+    written; in strict mode a violation leaves the version unpublished.
+    """
+    version = warehouse.new_version()
+    dims = {
+        "dim_date": build_dim_date(clean),
+        "dim_customer": build_dim_customer(clean),
+        "dim_product": build_dim_product(clean),
+        "dim_location": build_dim_location(clean),
+    }
+    written = {name: warehouse.write_table(df, root, version, name) for name, df in dims.items()}
+    lines = build_fact_lines(
+        clean, written["dim_customer"], written["dim_product"], written["dim_location"], written["dim_date"]
+    )
+    lines = stage(lines, f"{work_dir}/fact_lines")
+    fact = warehouse.write_fact(number_fact(lines), root, version)
+    audit = None
+    if audit_path is not None:
+        tables = {**written, "fact_orders": fact.drop("fact_id")}
+        audit = audit_report(tables, BUILT_NAMES, audit_path, strict)
+    counts = warehouse.mark_published(spark, root, version)
+    return Published(counts, audit, version)
 
 
-def transform(spark: SparkSession, raw_zone: str, deliveries: DataFrame, root: str, report_dir: str) -> DataFrame:
+def transform(spark: SparkSession, raw_zone: str, deliveries: DataFrame, root: str, work_dir: str) -> DataFrame:
     """Raw zone to published warehouse; returns the published fact."""
-    built = build_from_raw(spark, raw_zone, deliveries)
-    built.excluded.write.mode("overwrite").parquet(f"{report_dir}/excluded_deliveries")
-    publish_star(spark, built, root)
+    clean, excluded = clean_from_raw(spark, raw_zone, deliveries, work_dir)
+    excluded.write.mode("overwrite").parquet(f"{work_dir}/excluded_deliveries")
+    publish_clean(spark, clean, root, work_dir)
     return warehouse.read_published(spark, root).fact_orders.select(*FACT_MEASURES)
 
 
@@ -189,11 +226,14 @@ def transform_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return transform(spark, result.raw_zone, read_deliveries(spark, base_dir), f"{run}/warehouse", run)
 
 
+def _staged_clean(spark: SparkSession, base_dir: str, run: str) -> DataFrame:
+    return stage(cleaning.clean_sales(read_extract(spark, base_dir)), f"{run}/clean_sales")
+
+
 def warehouse_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build the star from the whole extract, publish it and count each table read back."""
     run = run_dir(spark, "warehouse-load")
-    star, lines = build_star(cleaning.clean_sales(read_extract(spark, base_dir)).checkpoint())
-    return publish_star(spark, BuiltStar(star, lines, None), f"{run}/warehouse")
+    return publish_clean(spark, _staged_clean(spark, base_dir, run), f"{run}/warehouse", run).counts
 
 
 def jdbc_load(spark: SparkSession, base_dir: str, url: str | None = None, table: str = "fact_orders") -> DataFrame:
@@ -202,7 +242,8 @@ def jdbc_load(spark: SparkSession, base_dir: str, url: str | None = None, table:
     Without ``url`` an in-memory Derby database private to this process is used.
     """
     url = url or f"jdbc:derby:memory:tillroll_{uuid.uuid4().hex[:8]};create=true"
-    star, _ = build_star(cleaning.clean_sales(read_extract(spark, base_dir)).checkpoint())
+    run = run_dir(spark, "jdbc-load")
+    star, _ = build_star(_staged_clean(spark, base_dir, run))
     jdbc.write_jdbc(star.fact_orders, url, table)
     return jdbc.read_jdbc(spark, url, table).select(*FACT_MEASURES)
 
@@ -219,17 +260,13 @@ def warehouse_audit_job(spark: SparkSession, base_dir: str, strict: bool = False
     return audit_report(read_warehouse(spark, base_dir).tables(), warehouse_names(), f"{run}/audit", strict)
 
 
-BUILT_NAMES = {n: n for n in ("dim_date", "dim_customer", "dim_product", "dim_location", "fact_orders")}
-
-
 def built_star_audit(spark: SparkSession, base_dir: str, strict: bool = False) -> DataFrame:
     """Audit the star built from the extract before publishing; strict mode blocks publishing."""
     run = run_dir(spark, "built-audit")
-    clean = cleaning.clean_sales(read_extract(spark, base_dir)).checkpoint()
-    star, lines = build_star(clean)
-    report = audit_report(star.tables(), BUILT_NAMES, f"{run}/audit", strict)
-    publish_star(spark, BuiltStar(star, lines, None), f"{run}/warehouse")
-    return report
+    published = publish_clean(
+        spark, _staged_clean(spark, base_dir, run), f"{run}/warehouse", run, f"{run}/audit", strict
+    )
+    return published.audit
 
 
 def end_to_end_refresh(spark: SparkSession, base_dir: str, strict: bool = False) -> DataFrame:
@@ -240,19 +277,18 @@ def end_to_end_refresh(spark: SparkSession, base_dir: str, strict: bool = False)
     run = run_dir(spark, "refresh")
     deliveries = read_deliveries(spark, base_dir)
     landed = _ingest_here(spark, base_dir, run)
-    built = build_from_raw(spark, landed.raw_zone, deliveries)
-    built.excluded.write.mode("overwrite").parquet(f"{run}/excluded_deliveries")
-    audit = audit_report(built.star.tables(), BUILT_NAMES, f"{run}/audit", strict)
-    published = publish_star(spark, built, f"{run}/warehouse")
+    clean, excluded = clean_from_raw(spark, landed.raw_zone, deliveries, run)
+    excluded.write.mode("overwrite").parquet(f"{run}/excluded_deliveries")
+    published = publish_clean(spark, clean, f"{run}/warehouse", run, f"{run}/audit", strict)
     refreshed = refresh_reports(spark, warehouse.read_published(spark, f"{run}/warehouse"), f"{run}/reports")
     steps = [
         landed.report.agg(F.sum("landed_rows").alias("rows")).select(
             F.lit("ingest").alias("step"), F.lit("raw_zone").alias("name"), F.col("rows").cast("bigint")
         ),
-        audit.agg(F.sum("violations").alias("rows")).select(
+        published.audit.agg(F.sum("violations").alias("rows")).select(
             F.lit("audit").alias("step"), F.lit("violations").alias("name"), F.col("rows").cast("bigint")
         ),
-        published.select(F.lit("publish").alias("step"), F.col("table_name").alias("name"), "rows"),
+        published.counts.select(F.lit("publish").alias("step"), F.col("table_name").alias("name"), "rows"),
         refreshed.select(F.lit("report").alias("step"), F.col("report_name").alias("name"), "rows"),
     ]
     return reduce(DataFrame.unionByName, steps)
