@@ -5,9 +5,11 @@
 a hot key is cut down to one row per map task before it is shuffled.
 
 ``dense_key`` numbers rows 1..N without gaps in a given total order without a
-global single-partition window: rows are range-partitioned on the order, each
-partition numbers its own rows, and a per-partition offset (one row per
-partition, so its size is bounded by the partition count) is broadcast back.
+global single-partition window: rows are range-partitioned on the order and
+sorted within each partition; each row takes its partition id and position in
+the same stage; that result is checkpointed once, so the per-partition sizes
+and the numbering read the very same partitioning; and a per-partition offset
+(one row per partition, so bounded by the partition count) is broadcast back.
 """
 
 from __future__ import annotations
@@ -42,19 +44,27 @@ def dense_key(
     """Add ``key`` numbering the rows 1..N in ``order``, as the first column.
 
     ``order`` must be a total order over the rows (ties would be numbered in an
-    arbitrary but gap-free way).
+    arbitrary but gap-free way). The range partitioning is sampled at run
+    time, so the numbered rows are checkpointed (to the session's checkpoint
+    folder) before sizes are taken from them.
     """
+    from tillroll.session import checkpoint_dir
+
+    checkpoint_dir(df.sparkSession)
     orders = _orders(order)
     n = _partitions(df, partitions)
-    ranged = df.repartitionByRange(n, *orders).withColumn("_part", F.spark_partition_id())
-    within = Window.partitionBy("_part").orderBy(*orders)
-    numbered = ranged.withColumn("_seq", F.row_number().over(within))
-    sizes = numbered.groupBy("_part").agg(F.max("_seq").alias("_size"))
+    ranged = df.repartitionByRange(n, *orders).sortWithinPartitions(*orders)
+    numbered = ranged.select(
+        "*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_pos")
+    ).checkpoint()
+    sizes = numbered.groupBy("_part").agg(
+        F.count(F.lit(1)).alias("_size"), F.min("_pos").alias("_first")
+    )
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
-        "_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset")
+        "_part", "_first", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset")
     )
     keyed = numbered.join(F.broadcast(offsets), "_part").withColumn(
-        key, (F.col("_offset") + F.col("_seq")).cast("bigint")
+        key, (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("bigint")
     )
     return keyed.select(key, *df.columns)

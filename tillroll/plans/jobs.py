@@ -139,8 +139,8 @@ def publish_clean(
     """Build the star from staged clean lines and publish it as one new version.
 
     Dimensions are written first and the fact is looked up against the
-    written dimensions; the fact lines are staged, numbered with ``fact_id``
-    along a range partitioning on ``date_key`` that the fact write reuses.
+    written dimensions; the fact lines are numbered with ``fact_id`` along a
+    range partitioning on ``date_key`` that the fact write reuses.
     With ``audit_path`` the written tables are audited before the marker is
     written; in strict mode a violation leaves the version unpublished.
     """
@@ -155,7 +155,6 @@ def publish_clean(
     lines = build_fact_lines(
         clean, written["dim_customer"], written["dim_product"], written["dim_location"], written["dim_date"]
     )
-    lines = stage(lines, f"{work_dir}/fact_lines")
     fact = warehouse.write_fact(number_fact(lines), root, version)
     audit = None
     if audit_path is not None:

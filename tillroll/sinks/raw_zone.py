@@ -31,11 +31,15 @@ RAW_SCHEMA = T.StructType(
 
 
 def write_raw_zone(lines: DataFrame, path: str) -> None:
-    """Store ``lines`` (raw columns plus tags), replacing the days they cover."""
+    """Store ``lines`` (raw columns plus tags), replacing the days they cover.
+
+    No shuffle: each task writes its own files per received day (sorted so it
+    keeps one file open at a time), so a very large delivery is spread over as
+    many writers as it has input splits.
+    """
     (
         lines.select(*RAW_COLUMNS, F.to_date("received_at").alias(PARTITION))
-        .repartition(PARTITION, "file_name")
-        .sortWithinPartitions("received_at", "file_name", "line_no")
+        .sortWithinPartitions(PARTITION, "received_at", "file_name", "line_no")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(PARTITION)
