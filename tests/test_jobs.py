@@ -77,3 +77,19 @@ def test_jdbc_round_trip_replaces_the_table(spark):
     jdbc.write_jdbc(df, url, "t")
     back = jdbc.read_jdbc(spark, url, "t")
     assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_catalog_ddl_and_views(spark, sf0001, work):
+    from tillroll.sinks import catalog
+
+    db = f"wh_{uuid.uuid4().hex[:6]}"
+    catalog.create_warehouse(spark, db, os.path.join(work, "typed"))
+    assert spark.table(f"{db}.fact_orders").schema["sales"].dataType.simpleString() == "decimal(18,2)"
+    assert spark.table(f"{db}.dim_date").count() == 0
+    clean = jobs.stage(cleaning.clean_sales(read_extract(spark, sf0001)), os.path.join(work, "clean"))
+    root = os.path.join(work, "wh")
+    published = jobs.publish_clean(spark, clean, root, work)
+    view_db = db + "_v"
+    assert catalog.register_published(spark, root, view_db) == published.version
+    counts = {r.table_name: r.rows for r in published.counts.collect()}
+    assert spark.sql(f"SELECT count(*) AS n FROM {view_db}.fact_orders").first().n == counts["fact_orders"]
