@@ -23,9 +23,12 @@ def spark():
     builder = SparkSession.builder.master("local[*]").appName("tillroll-tests")
     for k, v in RECOMMENDED_CONF.items():
         builder = builder.config(k, v)
+    scratch = tempfile.mkdtemp(prefix="tillroll-test-")
     session = (
         builder.config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "8g")
+        .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
+        .config("spark.driver.extraJavaOptions", f"-Dderby.stream.error.file={scratch}/derby.log")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

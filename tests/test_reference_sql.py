@@ -68,6 +68,8 @@ CASES = {
     "check_unique": (W.check_unique, WS.CHECK_UNIQUE_SQL),
     "check_foreign_key": (W.check_foreign_key, WS.CHECK_FOREIGN_KEY_SQL),
     "check_domain": (W.check_domain, WS.CHECK_DOMAIN_SQL),
+    "ship_mode_performance": (W.ship_mode_performance, WS.SHIP_MODE_PERFORMANCE_SQL),
+    "customer_concentration": (W.customer_concentration, WS.CUSTOMER_CONCENTRATION_SQL),
 }
 
 FOLDERS = ("sf0.01", "odd")

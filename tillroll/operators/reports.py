@@ -303,3 +303,63 @@ DASHBOARD_REPORTS = {
     "yoy_growth": yoy_growth,
     "top_products": top_products,
 }
+
+
+def ship_mode_performance(star: Star, flt: DashboardFilter = NO_FILTER) -> DataFrame:
+    """Lines, distinct orders, revenue and days-to-ship statistics per ship mode.
+
+    ``negative_days_lines`` counts lines shipped before they were ordered, a
+    data-quality signal; the mean covers lines with a known number of days.
+    """
+    view = star_view(star, (), flt)
+    days = F.col("days_to_ship")
+    agg = view.groupBy("ship_mode").agg(
+        F.count(F.lit(1)).alias("_lines"),
+        F.count_distinct("order_id").alias("_o"),
+        _sum("sales").alias("_s"),
+        F.sum(days).alias("_d"),
+        F.count(days).alias("_n"),
+        F.min(days).alias("_min"),
+        F.max(days).alias("_max"),
+        F.count_if(days < 0).alias("_neg"),
+    )
+    return agg.select(
+        "ship_mode",
+        F.col("_lines").cast("bigint").alias("lines"),
+        F.col("_o").cast("bigint").alias("orders"),
+        _out(F.col("_s")).alias("revenue"),
+        half_away_ratio(F.col("_d"), F.col("_n"), 1).alias("avg_days_to_ship"),
+        F.col("_min").cast("int").alias("min_days_to_ship"),
+        F.col("_max").cast("int").alias("max_days_to_ship"),
+        F.col("_neg").cast("bigint").alias("negative_days_lines"),
+    ).orderBy(F.col("lines").desc(), F.col("ship_mode").asc_nulls_first())
+
+
+def customer_concentration(star: Star, k: int = 10, flt: DashboardFilter = NO_FILTER) -> DataFrame:
+    """The ``k`` customers (by id) with the most revenue, their share and the running share.
+
+    Shares are of the revenue of all fact rows joined to a customer. The
+    totals and the running sum are windows over at most ``k`` rows.
+    """
+    view = star_view(star, ["dim_customer"], flt)
+    per_customer = view.groupBy("customer_id").agg(_sum("sales").alias("_s"))
+    total = per_customer.agg(F.sum("_s").alias("_t"))
+    order = [F.col("_s").desc_nulls_last(), F.col("customer_id").asc_nulls_first()]
+    top = per_customer.orderBy(*order).limit(k)
+    ranked = top.unionByName(
+        total.select(F.lit(None).cast("string").alias("customer_id"), F.col("_t").alias("_s")).withColumn("_total_row", F.lit(True)),
+        allowMissingColumns=True,
+    )
+    whole = Window.partitionBy()
+    running = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    with_total = ranked.select(
+        "customer_id", "_s", F.coalesce(F.col("_total_row"), F.lit(False)).alias("_is_total"),
+        F.max(F.when(F.col("_total_row"), F.col("_s"))).over(whole).alias("_t"),
+    ).filter(~F.col("_is_total"))
+    return with_total.select(
+        F.row_number().over(Window.orderBy(*order)).cast("int").alias("revenue_rank"),
+        "customer_id",
+        _out(F.col("_s")).alias("revenue"),
+        half_away_ratio(cents(F.col("_s")), cents(F.col("_t")), 100).alias("share_pct"),
+        half_away_ratio(cents(F.sum("_s").over(running)), cents(F.col("_t")), 100).alias("cumulative_share_pct"),
+    ).orderBy("revenue_rank")

@@ -121,3 +121,11 @@ def check_foreign_key(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def check_domain(spark: SparkSession, base_dir: str) -> DataFrame:
     return _audit(spark, base_dir, audits.check_domain)
+
+
+def ship_mode_performance(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.ship_mode_performance(_wh(spark, base_dir))
+
+
+def customer_concentration(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.customer_concentration(_wh(spark, base_dir))

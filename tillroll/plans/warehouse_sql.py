@@ -179,3 +179,20 @@ CHECK_UNIQUE_SQL = _AUDITS["check_unique"]
 CHECK_FOREIGN_KEY_SQL = _AUDITS["check_foreign_key"]
 CHECK_DOMAIN_SQL = _AUDITS["check_domain"]
 WAREHOUSE_AUDIT_JOB_SQL = " UNION ALL ".join(_AUDITS.values())
+
+SHIP_MODE_PERFORMANCE_SQL = f"""
+SELECT ship_mode, count(*) AS lines, count(DISTINCT order_id) AS orders, {out("sum(s)")} AS revenue,
+  {ratio("sum(days_to_ship)", "count(days_to_ship)", 1)} AS avg_days_to_ship,
+  min(days_to_ship) AS min_days_to_ship, max(days_to_ship) AS max_days_to_ship,
+  count(*) FILTER (WHERE days_to_ship < 0) AS negative_days_lines
+FROM {_F} GROUP BY ship_mode ORDER BY lines DESC, ship_mode NULLS FIRST"""
+
+CUSTOMER_CONCENTRATION_SQL = f"""
+WITH c AS (SELECT customer_id, sum(s) AS rev FROM {_F} f JOIN wh_dim_customer USING (customer_key) GROUP BY customer_id),
+t AS (SELECT sum(rev) AS total FROM c),
+top AS (SELECT customer_id, rev FROM c ORDER BY rev DESC NULLS LAST, customer_id NULLS FIRST LIMIT 10)
+SELECT CAST(row_number() OVER (ORDER BY rev DESC NULLS LAST, customer_id NULLS FIRST) AS INTEGER) AS revenue_rank,
+  customer_id, {out("rev")} AS revenue,
+  {ratio(cents("rev"), cents("(SELECT total FROM t)"), 100)} AS share_pct,
+  {ratio(cents("sum(rev) OVER (ORDER BY rev DESC NULLS LAST, customer_id NULLS FIRST ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"), cents("(SELECT total FROM t)"), 100)} AS cumulative_share_pct
+FROM top ORDER BY revenue_rank"""
