@@ -7,13 +7,15 @@ a hot key is cut down to one row per map task before it is shuffled.
 ``dense_key`` numbers rows 1..N without gaps in a given total order without a
 global single-partition window: rows are range-partitioned on the order and
 sorted within each partition; each row takes its partition id and position in
-the same stage; that result is checkpointed once, so the per-partition sizes
-and the numbering read the very same partitioning; and a per-partition offset
-(one row per partition, so bounded by the partition count) is broadcast back.
+the same stage; that result is written once as Parquet under the session's
+checkpoint folder, so the per-partition sizes and the numbering read the very
+same rows; and a per-partition offset (one row per partition, so bounded by
+the partition count) is broadcast back.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -45,18 +47,20 @@ def dense_key(
 
     ``order`` must be a total order over the rows (ties would be numbered in an
     arbitrary but gap-free way). The range partitioning is sampled at run
-    time, so the numbered rows are checkpointed (to the session's checkpoint
-    folder) before sizes are taken from them.
+    time, so the numbered rows are written once (under the session's
+    checkpoint folder) before sizes are taken from them.
     """
     from tillroll.session import checkpoint_dir
+    from tillroll.sinks.staging import stage
 
-    checkpoint_dir(df.sparkSession)
+    folder = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/dense-keys/{uuid.uuid4().hex}"
     orders = _orders(order)
     n = _partitions(df, partitions)
     ranged = df.repartitionByRange(n, *orders).sortWithinPartitions(*orders)
-    numbered = ranged.select(
-        "*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_pos")
-    ).checkpoint()
+    numbered = stage(
+        ranged.select("*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_pos")),
+        folder,
+    )
     sizes = numbered.groupBy("_part").agg(
         F.count(F.lit(1)).alias("_size"), F.min("_pos").alias("_first")
     )

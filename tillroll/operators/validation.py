@@ -92,21 +92,29 @@ def validation_gate(
     """Whether each delivery may land, the first failed check, and its warning count.
 
     Checks run in order: the required header names, then the minimum line
-    count. Missing-value warnings are counted but never block.
+    count. Missing-value warnings (as in ``null_profile``) are counted but
+    never block. One aggregation of the extract feeds all three.
     """
     stats = delivery_line_stats(extract)
-    warned = (
-        null_profile(deliveries, extract, warn_pct, stats)
-        .groupBy(*DELIVERY)
-        .agg(F.count_if("warn").cast("int").alias("warned_columns"))
+    names = deliveries.select(
+        *DELIVERY, "header", F.transform("header", lambda h: normalize_name(h)).alias("_names")
+    )
+    base = names.join(stats, list(DELIVERY), "left").withColumn(
+        "rows", F.coalesce(F.col("rows"), F.lit(0)).cast("bigint")
+    )
+    warned = sum(
+        (
+            F.array_contains(F.col("_names"), f)
+            & (F.col(f"_miss_{f}") * 100 > F.col("rows") * warn_pct)
+        ).cast("int")
+        for f in FIELDS
     )
     has_all = F.forall(_names_array(required), lambda n: F.array_contains(F.col("header"), n))
-    base = _with_rows(deliveries.select(*DELIVERY, "header"), stats.select(*DELIVERY, "rows"))
-    checked = base.join(warned, list(DELIVERY), "left").select(
+    checked = base.select(
         *DELIVERY,
         F.coalesce(has_all, F.lit(False)).alias("_cols_ok"),
         (F.col("rows") >= min_rows).alias("_rows_ok"),
-        F.coalesce(F.col("warned_columns"), F.lit(0)).cast("int").alias("warned_columns"),
+        F.coalesce(warned, F.lit(0)).cast("int").alias("warned_columns"),
     )
     return checked.select(
         *DELIVERY,

@@ -9,11 +9,13 @@ file's header is null on every line of that file.
 Line numbers are positions within each file, counted without a per-file
 sort: every input split numbers its rows in read order, the split sizes
 (one row per split) give each split's offset within its file, and the
-numbered rows are checkpointed once so offsets and rows agree.
+numbered rows are written once (under the session's checkpoint folder) so
+offsets and rows agree.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -23,6 +25,7 @@ from pyspark.sql import types as T
 from tillroll.functions.text import normalize_name
 from tillroll.schema import FIELDS
 from tillroll.session import checkpoint_dir
+from tillroll.sinks.staging import stage
 
 # A sentinel that never occurs in delivered text: no delivered value is read as null.
 _NO_NULL_TOKEN = "\u0000\u0000"
@@ -43,7 +46,7 @@ def read_delivered_csv(
     header. An empty field reads as the empty string. Quotes are doubled inside quoted fields. With ``multi_line`` quoted
     fields may span lines (each file is then read by one task).
     """
-    checkpoint_dir(spark)
+    folder = f"{checkpoint_dir(spark).rstrip('/')}/csv-lines/{uuid.uuid4().hex}"
     schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(max_columns)])
     raw = (
         spark.read.schema(schema)
@@ -63,7 +66,8 @@ def read_delivered_csv(
         F.col("_metadata.file_block_start").alias("_block"),
         F.col("_metadata.file_modification_time").alias("_mtime"),
         F.monotonically_increasing_id().alias("_pos"),
-    ).checkpoint()
+    )
+    read = stage(read, folder)
     splits = read.groupBy("_path", "_block").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first")
     )
