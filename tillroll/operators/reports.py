@@ -216,7 +216,10 @@ def yoy_growth(star: Star, flt: DashboardFilter = NO_FILTER) -> DataFrame:
 
 
 def category_share(star: Star, flt: DashboardFilter = NO_FILTER) -> DataFrame:
-    """Each category's percentage of the revenue of all joined rows."""
+    """Each category's percentage of the revenue of all joined rows.
+
+    The total is a window over the aggregated categories, one row each.
+    """
     agg = star_view(star, ["dim_product"], flt).groupBy("category").agg(_sum("sales").alias("_s"))
     total = F.sum("_s").over(Window.partitionBy())
     return agg.select(

@@ -81,18 +81,21 @@ class IngestResult:
 def ingest(
     spark: SparkSession, extract: DataFrame, deliveries: DataFrame, raw_zone: str,
     uploaded_at: dt.datetime | None = None, min_rows: int = validation.MIN_ROWS,
+    work_dir: str | None = None,
 ) -> IngestResult:
     """Validate every delivery, land the lines of passing ones, confirm what landed.
 
-    The gate is checkpointed before anything is written, so every delivery is
-    judged once and a failing one lands nothing. Landing replaces the received
-    days it covers, so a rerun leaves the same raw zone.
+    The gate is written as a table (under ``work_dir``, by default a new run
+    folder) before anything lands, so every delivery is judged once and a
+    failing one lands nothing. Landing replaces the received days it covers,
+    so a rerun leaves the same raw zone.
     """
     uploaded_at = uploaded_at or run_time()
-    gate = validation.validation_gate(deliveries, extract, min_rows).checkpoint()
+    work_dir = work_dir or run_dir(spark, "ingest-work")
+    gate = stage(validation.validation_gate(deliveries, extract, min_rows), f"{work_dir}/gate")
     write_raw_zone(landed_lines(extract, deliveries, gate, uploaded_at), raw_zone)
     passed = deliveries.join(gate.filter("passed").select(*DELIVERY), list(DELIVERY), "left_semi")
-    manifest = landing_manifest(spark, raw_zone, passed).checkpoint()
+    manifest = stage(landing_manifest(spark, raw_zone, passed), f"{work_dir}/manifest")
     report = gate.join(manifest.select(*DELIVERY, "rows"), list(DELIVERY), "left").select(
         *DELIVERY, "passed", "failed_check",
         F.when(F.col("passed"), F.coalesce(F.col("rows"), F.lit(0))).otherwise(F.lit(0))
@@ -199,7 +202,10 @@ def refresh_reports(spark: SparkSession, star: Star, path: str) -> DataFrame:
 # Named jobs over a folder of tables ---------------------------------------------------
 
 def _ingest_here(spark: SparkSession, base_dir: str, run: str) -> IngestResult:
-    return ingest(spark, read_extract(spark, base_dir), read_deliveries(spark, base_dir), f"{run}/raw_zone")
+    return ingest(
+        spark, read_extract(spark, base_dir), read_deliveries(spark, base_dir), f"{run}/raw_zone",
+        work_dir=f"{run}/ingest",
+    )
 
 
 def ingest_job(spark: SparkSession, base_dir: str) -> DataFrame:
