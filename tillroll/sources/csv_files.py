@@ -38,12 +38,15 @@ def read_delivered_csv(
     encoding: str = "ISO-8859-1",
     max_columns: int = 64,
     multi_line: bool = False,
+    name_pattern: str | None = None,
 ) -> DataFrame:
     """Lines of delivered CSV files: lineage columns and the twenty raw text fields.
 
-    ``file_name`` is the path below ``root`` (or the full path), ``received_at``
-    the file's modification time and ``line_no`` the 1-based position after the
-    header. An empty field reads as the empty string. Quotes are doubled inside quoted fields. With ``multi_line`` quoted
+    ``file_name`` is the path below ``root`` (or the full path), or the first
+    group of ``name_pattern`` matched against the full path; ``received_at``
+    is the file's modification time and ``line_no`` the 1-based position after the
+    header. An empty field reads as the empty string. Folders are searched
+    recursively, so a landing tree can be read from its root. Quotes are doubled inside quoted fields. With ``multi_line`` quoted
     fields may span lines (each file is then read by one task).
     """
     folder = f"{checkpoint_dir(spark).rstrip('/')}/csv-lines/{uuid.uuid4().hex}"
@@ -57,6 +60,9 @@ def read_delivered_csv(
         .option("multiLine", multi_line)
         .option("nullValue", _NO_NULL_TOKEN)
         .option("mode", "PERMISSIVE")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("recursiveFileLookup", True)
         .csv(paths if isinstance(paths, str) else list(paths))
     )
     cols = [f"_c{i}" for i in range(max_columns)]
@@ -83,9 +89,12 @@ def read_delivered_csv(
         "_path", F.transform(F.filter("_values", lambda v: v.isNotNull()), lambda h: normalize_name(h)).alias("_names")
     )
     lines = numbered.filter(F.col("_index") > 0).join(headers, "_path")
-    name = F.col("_path") if root is None else F.regexp_replace(
-        "_path", "^(file:)?" + _escape(root.rstrip("/") + "/"), ""
-    )
+    if name_pattern is not None:
+        name = F.regexp_extract("_path", name_pattern, 1)
+    elif root is not None:
+        name = F.regexp_replace("_path", "^(file:)?(//)?" + _escape(root.rstrip("/") + "/"), "")
+    else:
+        name = F.col("_path")
 
     def field(f: str) -> F.Column:
         # Within the header's width an empty field is the empty string (the
