@@ -29,6 +29,7 @@ from tillroll.operators.star import (
 from tillroll.schema import DELIVERY, FACT_MEASURES
 from tillroll.session import run_dir, run_time
 from tillroll.sinks import jdbc, warehouse
+from tillroll.sinks.raw_zone import PARTITION as RAW_PARTITION
 from tillroll.sinks.raw_zone import RAW_COLUMNS, read_raw_zone, write_raw_zone
 from tillroll.sinks.staging import stage
 from tillroll.sources.tables import read_deliveries, read_extract, read_warehouse, warehouse_names
@@ -59,8 +60,12 @@ def landing_manifest(spark: SparkSession, raw_zone: str, landed: DataFrame) -> D
 
     ``landed`` holds one row per delivery that should have landed, with its
     delivered ``byte_size``. Fails when one of them has no rows in the zone.
+    Only the received days of those deliveries are read (a list bounded by
+    the calendar), so the scan skips every other day of the zone.
     """
-    counts = read_raw_zone(spark, raw_zone).groupBy(*DELIVERY).agg(F.count(F.lit(1)).alias("rows"))
+    days = [r[0] for r in landed.select(F.to_date("received_at")).distinct().collect()]
+    zone = read_raw_zone(spark, raw_zone, with_partition=True).filter(F.col(RAW_PARTITION).isin(days))
+    counts = zone.groupBy(*DELIVERY).agg(F.count(F.lit(1)).alias("rows"))
     manifest = landed.select(*DELIVERY, "byte_size").join(counts, list(DELIVERY), "left")
     if manifest.filter(F.col("rows").isNull()).limit(1).count() > 0:
         raise LandingIncomplete(f"a validated delivery is missing from {raw_zone}")

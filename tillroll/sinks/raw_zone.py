@@ -47,6 +47,7 @@ def write_raw_zone(lines: DataFrame, path: str) -> None:
     )
 
 
-def read_raw_zone(spark: SparkSession, path: str) -> DataFrame:
-    """The landed lines, with the raw columns and tags."""
-    return spark.read.schema(RAW_SCHEMA).parquet(path).select(*RAW_COLUMNS)
+def read_raw_zone(spark: SparkSession, path: str, with_partition: bool = False) -> DataFrame:
+    """The landed lines, with the raw columns and tags (and the received day if asked)."""
+    extra = (PARTITION,) if with_partition else ()
+    return spark.read.schema(RAW_SCHEMA).parquet(path).select(*RAW_COLUMNS, *extra)
