@@ -15,6 +15,16 @@ MISSING_TOKENS = (
 # Leading or trailing white space: every Unicode white-space character plus the
 # information separators U+001C to U+001F.
 _EDGE_SPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
+# The same characters listed out: tab to carriage return, U+001C to U+001F, space,
+# next line, no-break space, ogham space, en quad to hair space, line and paragraph
+# separators, narrow no-break space, medium mathematical space, ideographic space.
+_SPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+# Values made only of these characters title-case the same way under initcap.
+_ASCII_WORDS = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ "
 
 # A cased letter is upper, lower or title case.
 _CASED = r"\p{Lu}\p{Ll}\p{Lt}"
@@ -41,8 +51,15 @@ def null_if_missing(c: Column | str) -> Column:
 
 
 def strip_space(c: Column | str) -> Column:
-    """Remove leading and trailing white space, including tabs and no-break spaces."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    """Remove leading and trailing white space, including tabs and no-break spaces.
+
+    The regular expression only runs when the first or last character is
+    white space; other values pass through unchanged.
+    """
+    c = _col(c)
+    edges = F.concat(F.substring(c, 1, 1), F.substring(c, -1, 1))
+    clean_edges = F.length(F.translate(edges, _SPACE_CHARS, "")) == F.length(edges)
+    return F.when(clean_edges, c).otherwise(F.regexp_replace(c, _EDGE_SPACE, ""))
 
 
 def title_case(c: Column | str) -> Column:
@@ -52,9 +69,13 @@ def title_case(c: Column | str) -> Column:
     ``3d printers`` gives ``3D Printers``. A marked space is inserted in front
     of each such letter, ``initcap`` capitalises after spaces, and the marked
     spaces are removed again; all three steps are code-generated built-ins.
+    Values of ASCII letters and spaces only take ``initcap`` directly.
     """
-    marked = F.regexp_replace(F.lower(_col(c)), _BEFORE_WORD, "$1" + _MARK + " ")
-    return F.replace(F.initcap(marked), F.lit(_MARK + " "), F.lit(""))
+    c = _col(c)
+    simple = F.length(F.translate(c, _ASCII_WORDS, "")) == 0
+    marked = F.regexp_replace(F.lower(c), _BEFORE_WORD, "$1" + _MARK + " ")
+    general = F.replace(F.initcap(marked), F.lit(_MARK + " "), F.lit(""))
+    return F.when(simple, F.initcap(c)).otherwise(general)
 
 
 def standardize_label(c: Column | str) -> Column:
