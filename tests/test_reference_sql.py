@@ -26,6 +26,7 @@ CASES = {
     "null_profile": (D.null_profile, DS.NULL_PROFILE_SQL),
     "validation_gate": (D.validation_gate, DS.VALIDATION_GATE_SQL),
     "shape_preview": (D.shape_preview, DS.SHAPE_PREVIEW_SQL),
+    "excluded_deliveries": (D.excluded_deliveries, DS.EXCLUDED_DELIVERIES_SQL),
     "extract_typed_read": (E.extract_typed_read, ES.EXTRACT_TYPED_READ_SQL),
     "parse_dates": (E.parse_dates, ES.PARSE_DATES_SQL),
     "days_to_ship": (E.days_to_ship, ES.DAYS_TO_SHIP_SQL),

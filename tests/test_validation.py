@@ -81,3 +81,13 @@ def test_collisions(spark):
     assert [(r.position, r.clean_name, r.collides) for r in out] == [
         (1, "sub_category", True), (2, "sub_category", True), (3, "row_id", False), (4, "a__b", False),
     ]
+
+
+def test_excluded_deliveries(spark):
+    short = [h for h in HEADER if h not in ("Country", "Postal Code")]
+    extract = lines(spark, "short", 1000).unionByName(lines(spark, "full", 1000)).unionByName(lines(spark, "tiny", 5))
+    items = [("short", short), ("full", HEADER), ("tiny", short)]
+    out = validation.excluded_deliveries(deliveries(spark, items), extract).collect()
+    assert [(r.file_name, r.missing_fields, r.missing_count) for r in out] == [
+        ("short", ["country", "postal_code"], 2),
+    ]

@@ -187,3 +187,16 @@ def deliveries_with_all_fields(deliveries: DataFrame, fields=FIELDS) -> DataFram
         (F.size(missing) == 0).alias("complete"),
         missing.alias("missing_fields"),
     )
+
+
+def excluded_deliveries(deliveries: DataFrame, extract: DataFrame, min_rows: int = MIN_ROWS) -> DataFrame:
+    """Deliveries that pass validation and land, but lack a field the transform needs.
+
+    The transform leaves such a delivery out whole; ``missing_fields`` lists
+    the fields (in field order) that no header name normalizes to.
+    """
+    gate = validation_gate(deliveries, extract, min_rows).filter("passed").select(*DELIVERY)
+    fields = deliveries_with_all_fields(deliveries).filter(~F.col("complete"))
+    return fields.join(gate, list(DELIVERY), "left_semi").select(
+        *DELIVERY, "missing_fields", F.size("missing_fields").cast("int").alias("missing_count")
+    )

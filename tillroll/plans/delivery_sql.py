@@ -80,3 +80,10 @@ TRANSFORM_INPUT_SQL = f"""(SELECT o.* FROM order_extract o JOIN {_PASSING} p USI
   JOIN (SELECT file_name, received_at FROM {DELIVERIES}
         WHERE list_has_all(list_transform(header, lambda h: {normalize("h")}), {_FIELDS})) a
   USING (file_name, received_at))"""
+
+EXCLUDED_DELIVERIES_SQL = f"""
+WITH n AS (SELECT file_name, received_at, list_transform(header, lambda h: {normalize("h")}) AS names
+  FROM {DELIVERIES}),
+m AS (SELECT file_name, received_at, list_filter({_FIELDS}, lambda f: NOT list_contains(names, f)) AS missing_fields FROM n)
+SELECT file_name, received_at, missing_fields, CAST(len(missing_fields) AS INTEGER) AS missing_count
+FROM m JOIN {_PASSING} p USING (file_name, received_at) WHERE len(missing_fields) > 0"""
