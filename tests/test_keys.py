@@ -4,17 +4,19 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tillroll.operators.keys import dense_key, keep_first
 
 
-def test_dense_key_equals_global_numbering(spark):
+@pytest.mark.parametrize("partitions", [5, None])
+def test_dense_key_equals_global_numbering(spark, partitions):
     rng = random.Random(3)
     rows = [(rng.randint(0, 50) if rng.random() > 0.1 else None, i, rng.random()) for i in range(3000)]
     df = spark.createDataFrame(rows, "g int, i int, x double").repartition(7)
     order = [F.col("g").asc_nulls_last(), F.col("i")]
-    keyed = dense_key(df, order, "k", partitions=5).collect()
+    keyed = dense_key(df, order, "k", partitions=partitions).collect()
     expected = sorted(rows, key=lambda r: (r[0] is None, r[0] if r[0] is not None else 0, r[1]))
     got = sorted(keyed, key=lambda r: r.k)
     assert [r.k for r in got] == list(range(1, len(rows) + 1))

@@ -34,12 +34,6 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: OrderSpec) -> DataFram
     return df.withColumn("_pos", F.row_number().over(w)).filter(F.col("_pos") == 1).drop("_pos")
 
 
-def _partitions(df: DataFrame, partitions: int | None) -> int:
-    if partitions:
-        return partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def dense_key(
     df: DataFrame, order: OrderSpec, key: str, partitions: int | None = None
 ) -> DataFrame:
@@ -55,8 +49,10 @@ def dense_key(
 
     folder = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/dense-keys/{uuid.uuid4().hex}"
     orders = _orders(order)
-    n = _partitions(df, partitions)
-    ranged = df.repartitionByRange(n, *orders).sortWithinPartitions(*orders)
+    # Without an explicit count adaptive execution may merge adjacent ranges of a
+    # small input; merged ranges stay in order, so the numbering is unaffected.
+    repartitioned = df.repartitionByRange(partitions, *orders) if partitions else df.repartitionByRange(*orders)
+    ranged = repartitioned.sortWithinPartitions(*orders)
     numbered = stage(
         ranged.select("*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_pos")),
         folder,
