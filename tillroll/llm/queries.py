@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import bpe, exact_dedup, packing, sharding, warc
+from tillroll.llm import bpe, divergence, exact_dedup, language_model, near_dedup, packing, quality, sharding, toxicity, warc
 from tillroll.session import run_dir
 from tillroll.sources.tables import read_table
 
@@ -57,3 +57,44 @@ def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("record_id").cast(kind).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         F.col("refers_to").cast(kind).alias("refers_to"),
     )
+
+
+def _fold(folds: int) -> Column:
+    """The fold of a document, from the CRC-32 of its id as text."""
+    return F.pmod(F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")), F.lit(folds))
+
+
+def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How likely each text is under a suffix tree learned from four fifths of the corpus."""
+    scores = language_model.score_texts(read_table(spark, base_dir, "documents"), _fold(5) != 1)
+    return scores.select(
+        "doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
+def language_divergence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which documents keep to the base rules and to the letters and common words of their language."""
+    return divergence.quality_verdicts(read_table(spark, base_dir, "documents"))
+
+
+def toxicity_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How likely each text is toxic, learned from the labelled rows of four of five folds."""
+    docs, labels = read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels")
+    scored = toxicity.toxicity_scores(docs.select("doc_id", "text"), labels, _fold(5) != 0)
+    return _predictions(scored, _fold(5) == 0, 0.5)
+
+
+def quality_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How good each text is, learned from the labelled rows of three of four folds."""
+    docs, labels = read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels")
+    scored = quality.quality_scores(docs.select("doc_id", "text"), labels, _fold(4) != 2)
+    return _predictions(scored, _fold(4) == 2, quality.THRESHOLD)
+
+
+def _predictions(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
+def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The component of near-duplicates that each document belongs to."""
+    return near_dedup.near_duplicates(read_table(spark, base_dir, "documents"))

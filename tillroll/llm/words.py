@@ -13,6 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pandas.util import hash_array
 
 #: Bytes of text that are split into words at a time; a longer text is a slice of its own.
 SLICE_BYTES = 8 << 20
@@ -61,8 +62,9 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
 def split_words(texts: pa.Array, lower: bool = False) -> Words:
     """The words of each text (null: none); ``lower`` lower-cases A-Z first."""
     texts = plain_text(texts)
-    lists = pc.ascii_split_whitespace(pc.ascii_lower(texts) if lower else texts)
-    encoded = lists.flatten().dictionary_encode()
+    lists = pc.ascii_split_whitespace(texts)
+    # Arrow 23 lower-cases a slice of an array wrongly, so this waits until the words stand alone.
+    encoded = (pc.ascii_lower(lists.flatten()) if lower else lists.flatten()).dictionary_encode()
     codes = encoded.indices.to_numpy(zero_copy_only=False)
     bounds = np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False))])
     blank = pc.index(encoded.dictionary, pa.scalar("", encoded.dictionary.type)).as_py()
@@ -71,3 +73,10 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
         bounds = np.concatenate([[0], np.cumsum(real)])[bounds]
         codes = codes[real]
     return Words(codes, bounds.astype(np.int64), encoded.dictionary)
+
+
+def hash_words(vocabulary: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each word, the same in every process."""
+    if not len(vocabulary):
+        return np.zeros(0, np.int64)
+    return hash_array(vocabulary.to_numpy(zero_copy_only=False), categorize=False).view(np.int64)
