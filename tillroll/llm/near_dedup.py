@@ -37,7 +37,7 @@ LEAST_ESTIMATE = 0.45
 BLOCK_MEMBERS = 1000
 
 _DRAWN = np.random.default_rng(11)
-_FACTORS = _DRAWN.integers(1 << 62, size=BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_FACTORS = _DRAWN.integers(1 << 31, size=BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _PLACES = _DRAWN.integers(1 << 62, size=SHINGLE_WORDS + 1, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -67,10 +67,11 @@ def shingle_sets(words: Words) -> Iterator[np.ndarray]:
 
 def sketch(own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The band keys and the odd sketch of a non-empty set."""
-    least = np.full(len(_FACTORS), np.iinfo(np.uint64).max)
-    for start in range(0, len(own), 4096):
-        np.minimum(least, (_FACTORS[:, None] * own[start : start + 4096]).min(axis=1), out=least)
-    numbered = _mix(least + np.arange(len(least), dtype=np.uint64) * _PLACES[0])
+    least = np.full(len(_FACTORS), np.iinfo(np.uint32).max)
+    short = (own >> np.uint64(32)).astype(np.uint32)  # processors multiply several of these at once
+    for start in range(0, len(own), 1024):
+        np.minimum(least, (_FACTORS[:, None] * short[start : start + 1024]).min(axis=1), out=least)
+    numbered = _mix(least.astype(np.uint64) + np.arange(len(least), dtype=np.uint64) * _PLACES[0])
     bands = _mix((numbered.reshape(BANDS, ROWS) * _PLACES[:ROWS]).sum(axis=1))
     bits = np.bincount((numbered % np.uint64(64 * SKETCH_WORDS)).astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
     return bands.view(np.int64), np.packbits(bits.astype(np.uint8)).view(np.int64)
@@ -117,6 +118,8 @@ def _sets(docs: DataFrame) -> DataFrame:
 def _confirmed(pairs: DataFrame, docs: DataFrame, folder: str, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose full sets are similar enough."""
     pairs = stage(pairs.distinct(), f"{folder}/pairs")
+    if pairs.isEmpty():
+        return pairs
     ids = pairs.select(F.explode(F.array("a", "b")).alias("_id")).distinct()
     sets = stage(_sets(docs.join(ids, docs["id"] == ids["_id"], "left_semi")), f"{folder}/sets")
     one, other = (sets.select(F.col("id").alias(c), F.col("shingles").alias(f"in_{c}")) for c in "ab")
