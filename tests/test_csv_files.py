@@ -62,3 +62,15 @@ def test_line_numbers_span_splits(spark):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert pairs == sorted((i + 1, f"O-{i}") for i in range(20000))
+
+
+def test_unnamed_first_column_and_wide_files(spark):
+    folder = tempfile.mkdtemp(prefix="tillroll-csv-")
+    # Lines made up for the test: a row index without a name, and 64 columns before the usual ones.
+    _write(f"{folder}/index.csv", ["", *HEADER], [["0", *(f"v{i}" for i in range(20))]])
+    _write(f"{folder}/wide.csv", [*(f"x{i}" for i in range(64)), *HEADER], [["-"] * 64 + [f"v{i}" for i in range(20)]])
+    rows = read_delivered_csv(spark, folder, root=folder).collect()
+    assert sorted(r.file_name for r in rows) == ["index.csv", "wide.csv"]
+    usual = dict(zip((h.lower().replace(" ", "_").replace("-", "_") for h in HEADER), (f"v{i}" for i in range(20)), strict=True))
+    for r in rows:
+        assert {f: r[f] for f in FIELDS} == usual

@@ -41,6 +41,20 @@ def test_ingest_lands_passing_deliveries_only_and_reruns_identically(spark, sf00
     assert sorted(read_raw_zone(spark, raw).collect()) == before
 
 
+def test_deliveries_of_one_day_land_separately(spark, sf0001, work):
+    extract, deliveries = read_extract(spark, sf0001), read_deliveries(spark, sf0001)
+    raw = os.path.join(work, "raw")
+    # Two deliveries made to arrive on one day, hours apart.
+    name = deliveries.join(extract.groupBy("file_name", "received_at").count(), ["file_name", "received_at"]).orderBy(F.desc("count")).first()
+    for hour, new_name in ((8, "am.csv"), (15, "pm.csv"), (15, "pm.csv")):
+        at = F.lit(dt.datetime(2026, 1, 5, hour)).cast("timestamp")
+        one = [df.filter((F.col("file_name") == name.file_name) & (F.col("received_at") == name.received_at)) for df in (extract, deliveries)]
+        one = [df.withColumn("file_name", F.lit(new_name)).withColumn("received_at", at) for df in one]
+        jobs.ingest(spark, one[0], one[1], raw, UPLOADED, min_rows=1)
+    found = {r.file_name: r["count"] for r in read_raw_zone(spark, raw).groupBy("file_name").count().collect()}
+    assert found == {"am.csv": name["count"], "pm.csv": name["count"]}
+
+
 def test_publish_is_atomic_and_repeatable(spark, sf0001, work):
     clean = jobs.stage(cleaning.clean_sales(read_extract(spark, sf0001)), os.path.join(work, "clean"))
     root = os.path.join(work, "wh")

@@ -142,3 +142,17 @@ def test_header_names(spark):
 def test_strip_keeps_inner_space(spark):
     got = one_column(spark, [" a b　"]).select(strip_space("v").alias("s")).first().s
     assert got == "a b"
+
+
+def test_numbers_and_dates_end_with_the_text(spark):
+    from tillroll.functions.parse import parse_day_first, parse_decimal, parse_int
+
+    row = spark.createDataFrame([("12\n", "8/11/2024\n")], "n string, d string")
+    assert row.select(parse_int("n"), parse_decimal("n"), parse_day_first("d")).first() == (None, None, None)
+
+
+def test_sums_are_rounded_once(spark):
+    from tillroll.operators.reports import _sum
+
+    assert str(spark.range(100).select(F.lit(0.004).alias("sales")).agg(_sum("sales")).first()[0]) == "0.40"
+    assert spark.range(2).select(F.lit(1e16).alias("sales")).agg(_sum("sales")).first()[0] == 2 * 10**16

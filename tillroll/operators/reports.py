@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import cents, half_away_ratio, to_money
+from tillroll.functions.money import cents, half_away_ratio
 from tillroll.operators.star import Star
 from tillroll.schema import MONEY_SQL
 
@@ -87,7 +87,8 @@ def star_view(star: Star, dims: Iterable[str], flt: DashboardFilter = NO_FILTER)
 # Measures -------------------------------------------------------------------
 
 def _sum(c: str) -> Column:
-    return F.sum(to_money(c))
+    """The exact sum of the stored values, rounded to cents once at the end."""
+    return F.round(F.sum(F.col(c).cast("decimal(28,6)")), 2)
 
 
 def _out(c: Column) -> Column:
@@ -114,7 +115,7 @@ def kpi_totals(star: Star, flt: DashboardFilter = NO_FILTER) -> DataFrame:
         _sum("sales").alias("_s"),
         _sum("profit").alias("_p"),
         F.count_distinct("order_id").alias("_o"),
-        F.count(to_money("sales")).alias("_n"),
+        F.count("sales").alias("_n"),
     )
     return agg.select(
         _out(F.col("_s")).alias("total_revenue"),

@@ -30,7 +30,7 @@ from tillroll.schema import DELIVERY, FACT_MEASURES
 from tillroll.session import run_dir, run_time
 from tillroll.sinks import jdbc, warehouse
 from tillroll.sinks.raw_zone import PARTITION as RAW_PARTITION
-from tillroll.sinks.raw_zone import RAW_COLUMNS, read_raw_zone, write_raw_zone
+from tillroll.sinks.raw_zone import RAW_COLUMNS, read_raw_zone, received_day, write_raw_zone
 from tillroll.sinks.staging import stage
 from tillroll.sources.tables import read_deliveries, read_extract, read_warehouse, warehouse_names
 
@@ -63,7 +63,7 @@ def landing_manifest(spark: SparkSession, raw_zone: str, landed: DataFrame) -> D
     Only the received days of those deliveries are read (a list bounded by
     the calendar), so the scan skips every other day of the zone.
     """
-    days = [r[0] for r in landed.select(F.to_date("received_at")).distinct().collect()]
+    days = [r[0] for r in landed.select(received_day()).distinct().collect()]
     zone = read_raw_zone(spark, raw_zone, with_partition=True).filter(F.col(RAW_PARTITION).isin(days))
     counts = zone.groupBy(*DELIVERY).agg(F.count(F.lit(1)).alias("rows"))
     manifest = landed.select(*DELIVERY, "byte_size").join(counts, list(DELIVERY), "left")
@@ -92,7 +92,7 @@ def ingest(
 
     The gate is written as a table (under ``work_dir``, by default a new run
     folder) before anything lands, so every delivery is judged once and a
-    failing one lands nothing. Landing replaces the received days it covers,
+    failing one lands nothing. Landing replaces the deliveries it covers,
     so a rerun leaves the same raw zone.
     """
     uploaded_at = uploaded_at or run_time()

@@ -36,7 +36,7 @@ def read_delivered_csv(
     paths: str | Sequence[str],
     root: str | None = None,
     encoding: str = "ISO-8859-1",
-    max_columns: int = 64,
+    max_columns: int | None = None,
     multi_line: bool = False,
     name_pattern: str | None = None,
 ) -> DataFrame:
@@ -47,8 +47,12 @@ def read_delivered_csv(
     is the file's modification time and ``line_no`` the 1-based position after the
     header. An empty field reads as the empty string. Folders are searched
     recursively, so a landing tree can be read from its root. Quotes are doubled inside quoted fields. With ``multi_line`` quoted
-    fields may span lines (each file is then read by one task).
+    fields may span lines (each file is then read by one task). Lines are read as wide as the widest
+    one, unless ``max_columns`` says how wide they can be.
     """
+    if max_columns is None:
+        text = spark.read.option("recursiveFileLookup", True).text(paths if isinstance(paths, str) else list(paths))
+        max_columns = text.agg(F.max(F.size(F.split("value", ",")))).first()[0] or 1
     folder = f"{checkpoint_dir(spark).rstrip('/')}/csv-lines/{uuid.uuid4().hex}"
     schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(max_columns)])
     raw = (
@@ -86,7 +90,7 @@ def read_delivered_csv(
         (F.col("_offset") + F.col("_pos") - F.col("_first")).cast("int").alias("_index"),
     )
     headers = numbered.filter(F.col("_index") == 0).select(
-        "_path", F.transform(F.filter("_values", lambda v: v.isNotNull()), lambda h: normalize_name(h)).alias("_names")
+        "_path", F.transform("_values", lambda h: normalize_name(F.coalesce(h, F.lit("")))).alias("_names")
     )
     lines = numbered.filter(F.col("_index") > 0).join(headers, "_path")
     if name_pattern is not None:
