@@ -22,8 +22,11 @@ def test_words_of_a_slice_are_lower_cased_right():
 def test_encoding_equals_the_library(vocabulary):
     library, own = Tokenizer.from_str(vocabulary), bpe.BytePairs(vocabulary)
 
+    # Whether a code point that is not assigned yet is a letter depends on the Unicode version in use.
+    assigned = st.characters(exclude_categories=["Cn", "Cs"])
+
     @settings(max_examples=300, deadline=None)
-    @given(st.text() | st.text("aAbstre'd 1Σé<|>\n") | st.sampled_from(["<|endoftext|>x", "It'S ΑΣ", "aaaa" * 50]))
+    @given(st.text(assigned) | st.text("aAbstre'd 1Σé<|>\n") | st.sampled_from(["<|endoftext|>x", "It'S ΑΣ", "aaaa" * 50]))
     def same(text):
         ids = next(bpe.TextEncoder(own.encode_words)(pa.array([text])))
         assert ids.tolist() == library.encode(text, add_special_tokens=False).ids

@@ -8,6 +8,7 @@ words are rows of one array and advance together.
 Texts are cut at white space, and each distinct word is encoded once per Python worker, so the
 cost follows the vocabulary rather than the number of words. The vocabulary file is the JSON of
 the ``tokenizers`` library for a byte-level BPE with word ends (``</w>``), NFC and lower-casing.
+Ids equal those of the library but for characters that only a newer Unicode version has assigned.
 """
 
 from __future__ import annotations
