@@ -141,5 +141,10 @@ def toxicity_scores(
     are each scored. Without labels every text scores low; ``name`` names
     the new column, which replaces one of that name in ``docs``.
     """
-    model = docs.sparkSession.sparkContext.broadcast(train(*labelled_sample(docs, labels, label, learn, id_column, text_column)))
+    toxic, ordinary = labelled_sample(docs, labels, label, learn, id_column, text_column)
+    dictionaries, weights = train(toxic, ordinary)
+    if toxic and ordinary:  # the sample holds toxic texts more often than the labels do
+        share = labels.filter(learn & labels[label].isin(0, 1)).agg({label: "avg"}).first()[0]
+        weights[-1] += np.log(share / (1 - share)) - np.log(len(toxic) / len(ordinary))
+    model = docs.sparkSession.sparkContext.broadcast((dictionaries, weights))
     return add_score(docs, lambda: ToxicityScorer(*model.value), text_column, name)
