@@ -34,7 +34,10 @@ LEAST_WORDS = 50
 #: A document fails with more than this percentage of its words in repeated windows.
 MOST_REPEATED_PERCENT = 50
 MOST_CLASS_DISTANCE = 0.27
-MOST_WORD_DISTANCE = 0.5
+#: A text without any common word has a certain distance from its language; a document must stay below this share of it.
+MOST_WORD_DISTANCE = 0.85
+#: Common words are judged only in languages where they are at least this share of all words.
+LEAST_COMMON_SHARE = 0.1
 #: A language needs this share of the documents to be a reference, so there are at most 100.
 REFERENCE_SHARE = 0.01
 
@@ -141,6 +144,18 @@ def jensen_shannon(shares: np.ndarray, reference: np.ndarray) -> np.ndarray:
     return np.sqrt(np.clip((one + other) / 2, 0, 1))
 
 
+def _compare(
+    classes: np.ndarray, common: np.ndarray, reference: tuple[np.ndarray, np.ndarray], most_class: float, most_word: float
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Both distances of each row from a language, and whether they are small enough."""
+    of_classes, of_words = (jensen_shannon(x, y) for x, y in zip((classes, common), reference, strict=True))
+    near = of_classes <= most_class
+    if reference[1][-1] <= 1 - LEAST_COMMON_SHARE:
+        without = np.eye(1, common.shape[1], common.shape[1] - 1)
+        near &= of_words <= most_word * jensen_shannon(without, reference[1])
+    return of_classes, of_words, near
+
+
 def _references(measured: DataFrame, least_words: int, share: float) -> list[tuple[np.ndarray, np.ndarray]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, list] = defaultdict(lambda: [0, 0.0])
@@ -185,16 +200,17 @@ def quality_verdicts(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             classes, common = _histograms(batch)
-            near = [(jensen_shannon(classes, c), jensen_shannon(common, w)) for c, w in references] or [(np.zeros(batch.num_rows),) * 2]
-            distances = [np.min(d, axis=0) for d in zip(*near, strict=True)]
+            none = np.zeros(batch.num_rows)
+            found = [_compare(classes, common, r, most_class_distance, most_word_distance) for r in references] or [(none, none, none == 0)]
+            of_classes, of_words, near = zip(*found, strict=True)
+            judged = [np.min(of_classes, axis=0), np.min(of_words, axis=0), np.any(near, axis=0)]
             yield pa.RecordBatch.from_arrays(
-                [batch["id"], *(batch[c] for c in counts), *map(pa.array, distances)], ["id", *counts, "class_distance", "word_distance"]
+                [batch["id"], *(batch[c] for c in counts), *map(pa.array, judged)], ["id", *counts, "class_distance", "word_distance", "near"]
             )
 
     kind = measured.schema["id"].dataType.simpleString()
-    judged = measured.mapInArrow(run, f"id {kind}, {', '.join(f'{c} bigint' for c in counts)}, class_distance double, word_distance double")
+    judged = measured.mapInArrow(run, f"id {kind}, {', '.join(f'{c} bigint' for c in counts)}, class_distance double, word_distance double, near boolean")
     failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeated_percent * F.col("n_words"))
-    near = (F.col("class_distance") <= most_class_distance) & (F.col("word_distance") <= most_word_distance)
     return judged.select(
-        F.col("id").alias(id_column), *counts, failed.alias("base_failed"), (~failed & near).alias("kept"), "class_distance", "word_distance"
+        F.col("id").alias(id_column), *counts, failed.alias("base_failed"), (~failed & F.col("near")).alias("kept"), "class_distance", "word_distance"
     )
