@@ -2,10 +2,11 @@
 
 Every document has two histograms: characters by class, and the commonest words of several
 languages against all its other words. The mean histograms of the documents of one language are that
-language's references. A document is dropped when the Jensen-Shannon distance to the nearest
-language is too large in either histogram, or when it breaks a base rule: too few words, or too many
-of them in repeated three-word windows. Distances of documents under the least length mean little,
-so those are left to the base rule.
+language's references. A document is dropped when the Jensen-Shannon distance to its language is too
+large in either histogram, or when it breaks a base rule: too few words, or too many of them in
+repeated three-word windows. A document without a language is compared with the nearest one. Distances
+of documents under the least length mean little, so those are left to the base rule, and so are
+languages with too few documents for a reference.
 """
 
 from __future__ import annotations
@@ -38,8 +39,8 @@ MOST_CLASS_DISTANCE = 0.27
 MOST_WORD_DISTANCE = 0.85
 #: Common words are judged only in languages where they are at least this share of all words.
 LEAST_COMMON_SHARE = 0.1
-#: A language needs this share of the documents to be a reference, so there are at most 100.
-REFERENCE_SHARE = 0.01
+#: A language needs so many documents of the least length for a reference.
+REFERENCE_DOCUMENTS = 20
 
 #: White space, small letters, capitals, digits, symbols, other ASCII, other characters, and none.
 _CLASSES = np.full(256, 5, np.int64)
@@ -156,7 +157,7 @@ def _compare(
     return of_classes, of_words, near
 
 
-def _references(measured: DataFrame, least_words: int, share: float) -> list[tuple[np.ndarray, np.ndarray]]:
+def _references(measured: DataFrame, least_words: int, documents: int) -> dict[str, tuple[np.ndarray, np.ndarray]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, list] = defaultdict(lambda: [0, 0.0])
         for batch in batches:
@@ -173,37 +174,44 @@ def _references(measured: DataFrame, least_words: int, share: float) -> list[tup
     long = measured.filter((F.col("n_words") >= least_words) & F.col("language").isNotNull())
     sums = long.mapInArrow(run, "language string, place int, total double, n bigint").groupBy("language", "place")
     means = sums.agg((F.sum("total") / F.sum("n")).alias("mean"), F.sum("n").alias("n"))
-    rows = means.filter(F.col("n") >= F.lit(long.count() * share)).orderBy("language", "place").collect()
+    rows = means.filter(F.col("n") >= documents).orderBy("language", "place").collect()
     found: dict[str, list[float]] = defaultdict(list)
     for r in rows:
         found[r["language"]].append(r["mean"])
-    return [(np.array(x[:7]), np.array(x[7:])) for x in found.values()]
+    return {language: (np.array(x[:7]), np.array(x[7:])) for language, x in found.items()}
 
 
 def quality_verdicts(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", language_column: str = "lang",
     least_words: int = LEAST_WORDS, most_repeated_percent: int = MOST_REPEATED_PERCENT,
     most_class_distance: float = MOST_CLASS_DISTANCE, most_word_distance: float = MOST_WORD_DISTANCE,
-    reference_share: float = REFERENCE_SHARE,
+    reference_documents: int = REFERENCE_DOCUMENTS,
 ) -> DataFrame:
-    """Judge every whole text by the base rules and by its distance from the nearest language.
+    """Judge every whole text by the base rules and by its distance from its language.
 
     Returns the id column, ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``,
     ``n_repeat_words``, ``base_failed``, ``kept``, ``class_distance`` and ``word_distance``. A null or
-    empty text has no words and fails. Documents without a language are judged but shape no
-    reference; where no language has enough documents, the distances are 0. Repeated rows are each judged.
+    empty text has no words and fails. Documents without a language are judged by the
+    nearest but shape no reference; where a language has too few documents, the distances are 0.
+    Repeated rows are each judged.
     """
     measured = stage(measure(docs, id_column, text_column, language_column), f"{run_dir(docs.sparkSession, 'divergence')}/measured")
-    references = _references(measured, least_words, reference_share)
+    references = _references(measured, least_words, reference_documents)
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             classes, common = _histograms(batch)
-            none = np.zeros(batch.num_rows)
-            found = [_compare(classes, common, r, most_class_distance, most_word_distance) for r in references] or [(none, none, none == 0)]
-            of_classes, of_words, near = zip(*found, strict=True)
-            judged = [np.min(of_classes, axis=0), np.min(of_words, axis=0), np.any(near, axis=0)]
+            judged = [np.zeros(batch.num_rows), np.zeros(batch.num_rows), np.ones(batch.num_rows, bool)]
+            codes = batch["language"].dictionary_encode()
+            places = codes.indices.fill_null(-1).to_numpy(zero_copy_only=False)
+            for code, language in enumerate([*codes.dictionary.to_pylist(), None]):
+                rows = np.flatnonzero(places == (-1 if language is None else code))
+                own = references.values() if language is None else [references[language]] if language in references else []
+                if len(rows) and own:
+                    found = [_compare(classes[rows], common[rows], r, most_class_distance, most_word_distance) for r in own]
+                    for column, values, choose in zip(judged, zip(*found, strict=True), (np.min, np.min, np.any), strict=True):
+                        column[rows] = choose(values, axis=0)
             yield pa.RecordBatch.from_arrays(
                 [batch["id"], *(batch[c] for c in counts), *map(pa.array, judged)], ["id", *counts, "class_distance", "word_distance", "near"]
             )
