@@ -24,13 +24,58 @@ def test_language_model(docs, texts, empty):
     assert language_model.score_texts(empty, learn).count() == 0
 
 
-def test_states_hold_probabilities():
-    # After word 2 comes word 3 nearly always.
-    grams = [{2 << 15: 100, 2 << 15 | 3: 95}]
-    states, listed = language_model._grow(grams, {1: 0.1, 2: 0.1, 3: 0.1}, 1000)
-    assert states[0][0].tolist() == [2]
-    left = 10 ** states[0][1][0] * (1 - 0.1)
-    assert math.isclose(left + 10 ** listed[0][1][0], 1)
+def _tree(texts, least=5):
+    """The chance of a word after up to two others, by plain counting; None is the end of a text, "?" any unseen word."""
+    runs = [Counter(), Counter(), Counter()]
+    for own in texts:
+        line = [None, *own]
+        runs[0].update((w,) for w in own)
+        runs[1].update(zip(line, own))
+        runs[2].update(zip(line, own, own[1:]))
+    total, sizes = runs[0].total(), Counter(runs[0].values())
+    discount = sizes[1] / (sizes[1] + 2 * sizes[2]) if sizes[1] and sizes[2] else 0.5
+    states = {}
+
+    def chance(context, word):
+        if not context:
+            return (runs[0][word,] - discount) / total if (word,) in runs[0] else discount * len(runs[0]) / total
+        if context not in states:
+            return chance(context[1:], word)
+        weight, own = states[context]
+        return own[word] if word in own else weight * chance(context[1:], word)
+
+    for depth in (1, 2):
+        after = {}
+        for run, n in runs[depth].items():
+            if n >= least:
+                after.setdefault(run[:-1], {})[run[-1]] = n
+        for context, found in after.items():
+            times = runs[depth - 1][context]
+            own = {w: (n - 0.5) / times for w, n in found.items()}
+            before = {w: chance(context[1:], w) for w in own}
+            rest, rest_before = 1 - sum(own.values()), 1 - sum(before.values())
+            gain = sum(p * math.log(p / before[w]) for w, p in own.items()) + rest * math.log(rest / rest_before)
+            if times * gain > 0.5 * (len(own) + 1) * math.log(total):
+                states[context] = (rest / rest_before, own)
+    return chance, states, [w for w, in runs[0]]
+
+
+def test_rare_passages_shape_the_tree(spark):
+    # Made-up words: a passage that is rare among 150,000 other words, yet repeated.
+    passage = "amber birch cedar delta ember fjord grove heron"
+    others = [" ".join(f"w{(i * 5000 + k) * 7919 % 90001}" for k in range(5000)) for i in range(30)]
+    texts = [*others, *[passage] * 12, "cedar amber delta birch", "amber birch grove w1 neverseen cedar delta"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    chance, states, vocabulary = _tree([[*t.split(), None] for t in texts[:-1]])
+    assert ("amber",) in states and {len(c) for c in states} <= {1, 2}
+    for context in list(states)[:5]:
+        assert math.isclose(sum(chance(context, w) for w in [*vocabulary, "?"]), 1, rel_tol=1e-6)
+    scores = {r.doc_id: r.score for r in language_model.score_texts(docs, F.col("doc_id") < len(texts) - 1, block_bytes=300_000).collect()}
+    for i, text in enumerate(texts):
+        own = [None, *text.split(), None]
+        expected = sum(math.log10(chance(tuple(own[max(k - 2, 0) : k]), own[k])) for k in range(1, len(own)))
+        assert math.isclose(scores[i], expected, rel_tol=1e-6)
+    assert scores[30] > -6  # its words alone would give less than -30
 
 
 def test_divergence_counts(docs, texts, empty):

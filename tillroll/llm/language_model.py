@@ -7,16 +7,15 @@ words that a state does not list get their probability from the suffix state, sc
 state's distribution sums to one. All words that training never saw are one event, whose
 probability is estimated from the words seen once and twice.
 
-Contexts must hold a least share of all words, which bounds the tree whatever the size of the
-corpus. The counts of single words have no such bound. They stay distributed: texts are dealt into
-blocks, each block asks for the counts of its distinct words, and is scored with the answer.
+The tree grows with the corpus and stays distributed. Texts are dealt into blocks. Each block asks
+for the counts of its distinct words and runs of words, and is scored with the answer. A run of three
+or more words is counted only if both shorter runs in it are frequent, as it cannot be so otherwise.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,31 +27,14 @@ from tillroll.session import run_dir
 from tillroll.sinks.staging import stage
 
 #: Bytes of text in a block.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 4 << 20
 #: Words before a word that may form its context.
 DEPTH = 2
-#: A context is made of words with at least this share of all words: at most 10,000 of them.
-CONTEXT_SHARE = 1e-4
-#: A state lists a next word if the two together have this share: at most 500,000 for each depth.
-JOINT_SHARE = 2e-6
-#: ... and occur so often.
+#: A state lists a next word if the two occur together so often.
 LEAST_COUNT = 5
 
-#: The code that the end of a text has among context words; it also stands before the first word.
-_END = 1
-_BITS = 15
-#: The hash under which the ends of texts are counted.
-_END_HASH = 0
-
-
-@dataclass(frozen=True)
-class SuffixTree:
-    """The states of each depth (sorted keys) and what they list, as base-10 logarithms."""
-
-    common: np.ndarray  # sorted hashes of the context words
-    codes: np.ndarray  # their codes
-    states: list[tuple[np.ndarray, np.ndarray]]  # key, weight of the suffix state
-    listed: list[tuple[np.ndarray, np.ndarray]]  # key with the next word, its probability
+#: The key under which the ends of texts are counted; an end also stands before each first word.
+_END = 0
 
 
 def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -63,94 +45,117 @@ def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return at, keys[at] == wanted
 
 
-def _contexts(words: Words, codes: np.ndarray, depth: int) -> tuple[np.ndarray, Iterator[np.ndarray], np.ndarray]:
-    """Codes of all tokens (each text's words, then its end), the contexts of each depth, and the ends.
+def _before(values: np.ndarray, first: object) -> np.ndarray:
+    """For each token, the value of the token before it."""
+    return np.concatenate([np.array([first], values.dtype), values[:-1]])
+
+
+def _follow(context: np.ndarray, token: np.ndarray) -> np.ndarray:
+    """The key of a context and the token after it."""
+    x = context.view(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return ((x ^ (x >> np.uint64(31))) + token.view(np.uint64)).view(np.int64)
 
-    A context is a key of the codes before a token, 0 where they are not all context words.
+
+def _runs(words: Words, length: int) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray]:
+    """Keys of the runs of 1 to ``length`` tokens that end at each token, which of them lie in one text, and the ends.
+
+    Tokens are each text's words, then its end. The end of the text before stands for a text's start.
     """
     ends = words.bounds[1:] + np.arange(len(words.bounds) - 1)
-    tokens = np.empty(len(words.codes) + len(ends), np.int64)
+    tokens = np.full(len(words.codes) + len(ends), _END, np.int64)
     is_end = np.zeros(len(tokens), bool)
     is_end[ends] = True
-    tokens[is_end], tokens[~is_end] = _END, codes[words.codes]
-
-    def keys() -> Iterator[np.ndarray]:
-        key, history, reach = np.zeros(len(tokens), np.int64), tokens, np.ones(len(tokens), bool)
-        for d in range(depth):
-            history = np.concatenate([[_END], history[:-1]])  # the end of the text before stands for its start
-            reach = reach & (history > 0)
-            key = key | history << (_BITS * d)
-            yield np.where(reach, key, 0)
-            reach = reach & (history != _END)
-
-    return tokens, keys(), is_end
-
-
-def _count_contexts(texts: DataFrame, common: np.ndarray, codes: np.ndarray, depth: int) -> DataFrame:
-    """How often each context occurs (``next`` 0) and is followed by each context word or end."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch["text"]):
-                words = split_words(batch["text"][part], lower=True)
-                at, known = _find(common, hash_words(words.vocabulary))
-                tokens, contexts, _ = _contexts(words, np.where(known, codes[at], 0), depth)
-                for d, context in enumerate(contexts, 1):
-                    used = context > 0
-                    keys = context[used] << _BITS
-                    both = np.concatenate([keys, (keys | tokens[used])[tokens[used] > 0]])
-                    grams, counts = np.unique(both, return_counts=True)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(grams), d, np.int32)), pa.array(grams), pa.array(counts.astype(np.int64))],
-                        ["depth", "gram", "n"],
-                    )
-
-    counts = texts.select("text").mapInArrow(run, "depth int, gram bigint, n bigint")
-    return counts.groupBy("depth", "gram").agg(F.sum("n").alias("n"))
-
-
-def _grow(grams: list[dict[int, int]], single: dict[int, float], total: int) -> tuple[list, list]:
-    """Keep the contexts whose next words diverge from those of their suffix, short ones first."""
-    kept: dict[tuple[int, int], tuple[float, dict[int, float]]] = {}
-    mask = (1 << _BITS) - 1
-
-    def chance(depth: int, context: int, word: int) -> float:
-        while depth:
-            state = kept.get((depth, context))
-            if state:
-                weight, own = state
-                return own[word] if word in own else weight * chance(depth - 1, context & ((1 << _BITS * (depth - 1)) - 1), word)
-            depth -= 1
-            context &= (1 << _BITS * depth) - 1
-        return single[word]
-
-    for depth, counts in enumerate(grams, 1):
-        after: dict[int, dict[int, int]] = defaultdict(dict)
-        for gram, n in counts.items():
-            if gram & mask:
-                after[gram >> _BITS][gram & mask] = n
-        for context, found in after.items():
-            times = counts[context << _BITS]
-            suffix = context & ((1 << _BITS * (depth - 1)) - 1)
-            own = {word: (n - 0.5) / times for word, n in found.items()}
-            before = {word: chance(depth - 1, suffix, word) for word in own}
-            rest, rest_before = 1 - sum(own.values()), max(1 - sum(before.values()), 1e-12)
-            divergence = sum(p * np.log(p / before[word]) for word, p in own.items()) + rest * np.log(rest / rest_before)
-            if times * divergence > 0.5 * (len(own) + 1) * np.log(total):
-                kept[depth, context] = (rest / rest_before, own)
-    states, listed = [], []
-    for depth in range(1, len(grams) + 1):
-        own = sorted((context, *state) for (d, context), state in kept.items() if d == depth)
-        states.append((np.array([s[0] for s in own], np.int64), np.log10(np.array([s[1] for s in own], float))))
-        pairs = sorted((context << _BITS | word, p) for context, _, words in own for word, p in words.items())
-        listed.append((np.array([p[0] for p in pairs], np.int64), np.log10(np.array([p[1] for p in pairs], float))))
-    return states, listed
+    tokens[~is_end] = hash_words(words.vocabulary)[words.codes]
+    keys, whole = [tokens], [np.ones(len(tokens), bool)]
+    for n in range(2, length + 1):
+        keys.append(_follow(_before(keys[-1], _END), tokens))
+        whole.append(whole[0] if n == 2 else _before(whole[-1] & ~is_end, False))
+    return keys, whole, is_end
+
+
+def _learned(chunk: pa.RecordBatch, part: slice, words: Words) -> np.ndarray:
+    """For each token, 1 if its text is learned from."""
+    return np.repeat(chunk["learned"][part].to_numpy(zero_copy_only=False).astype(np.int64), np.diff(words.bounds) + 1)
+
+
+def _ask(table: pa.Table) -> pa.Table:
+    """The distinct words and pairs of a block, and how often its learned texts hold them."""
+    found = []
+    for chunk in table.to_batches():
+        for part in slices(chunk["text"]):
+            words = split_words(chunk["text"][part], lower=True)
+            learned = _learned(chunk, part, words)
+            for length, keys in enumerate(_runs(words, 2)[0], 1):
+                own = pa.table({"key": keys, "n": learned}).group_by("key", use_threads=False).aggregate([("n", "sum")])
+                found.append(pa.table({"length": np.full(len(own), length, np.int32), "key": own["key"], "n": own["n_sum"]}))
+    own = pa.concat_tables(found).group_by(["length", "key"], use_threads=False).aggregate([("n", "sum")])
+    block = np.full(len(own), table["block"][0].as_py(), np.int64)
+    return pa.table({"block": block, "length": own["length"], "key": own["key"], "n": own["n_sum"]})
+
+
+def _extend(length: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Runs of ``length`` tokens whose two shorter runs are frequent, with the keys of both.
+
+    The frequent pairs come with them, each from the one block that is its home.
+    """
+
+    def run(table: pa.Table, frequent: pa.Table) -> pa.Table:
+        order = np.argsort(frequent["key"].to_numpy())
+        known, home = (frequent[c].to_numpy()[order] for c in ("key", "home"))
+        found = []
+        for chunk in table.to_batches():
+            block = chunk["block"][0].as_py()
+            for part in slices(chunk["text"]):
+                words = split_words(chunk["text"][part], lower=True)
+                learned = _learned(chunk, part, words)
+                keys, whole, _ = _runs(words, length)
+                at, seen = _find(known, keys[length - 2])
+                seen &= whole[length - 2]
+                chosen = [(length, np.flatnonzero(seen & _before(seen, False) & whole[length - 1]))]
+                if length == 3 and len(known):
+                    chosen.append((2, np.flatnonzero(seen & (home[at] == block))))
+                for n, used in chosen:
+                    found.append(pa.table({
+                        "length": np.full(len(used), n, np.int32), "key": keys[n - 1][used], "n": learned[used],
+                        "context": _before(keys[n - 2], _END)[used], "suffix": keys[n - 2][used],
+                    }))
+        names = ["length", "key", "context", "suffix", "n"]
+        if not found:
+            return pa.table({c: pa.array([], pa.int32() if c == "length" else pa.int64()) for c in ["block", *names]})
+        own = pa.concat_tables(found).group_by(names[:4], use_threads=False).aggregate([("n", "sum")]).rename_columns(names)
+        return own.add_column(0, "block", pa.array(np.full(len(own), table["block"][0].as_py(), np.int64)))
+
+    return run
+
+
+def _grow(grams: DataFrame, counts: DataFrame, before: DataFrame, total: int) -> tuple[DataFrame, DataFrame]:
+    """Keep the contexts whose next words diverge from those of their suffix.
+
+    ``grams`` has the ``key``, ``context``, ``suffix`` and ``n`` of frequent runs, ``counts`` the ``n`` of
+    each context, and ``before`` the chance ``p`` of each suffix's last word. Returns the states
+    (``context``, ``weight`` of the suffix state) and the chance of each run's last word.
+    """
+    own = grams.join(before.select(F.col("key").alias("suffix"), F.col("p").alias("before")), "suffix")
+    often = F.col("n") - 0.5
+    sums = own.groupBy("context").agg(
+        F.count("n").alias("listed"), F.sum(often).alias("often"), F.sum("before").alias("before"),
+        F.sum(often * F.log(often / F.col("before"))).alias("gain"),
+    )
+    times = counts.select(F.col("key").alias("context"), F.col("n").alias("times"))
+    rest = 1 - F.col("often") / F.col("times")
+    rest_before = F.greatest(1 - F.col("before"), F.lit(1e-12))
+    gain = F.col("gain") - F.col("often") * F.log("times") + F.col("times") * rest * F.log(rest / rest_before)
+    kept = sums.join(times, "context").filter(gain > 0.5 * (F.col("listed") + 1) * float(np.log(total)))
+    states = kept.select("context", "times", (rest / rest_before).alias("weight"))
+    chances = own.join(states, "context", "left").select("key", F.coalesce(often / F.col("times"), "before").alias("p"))
+    return states.select("context", "weight"), chances
 
 
 def score_texts(
     docs: DataFrame, learn: Column, id_column: str = "doc_id", text_column: str = "text", depth: int = DEPTH,
-    context_share: float = CONTEXT_SHARE, joint_share: float = JOINT_SHARE, least_count: int = LEAST_COUNT,
-    block_bytes: int = BLOCK_BYTES,
+    least_count: int = LEAST_COUNT, block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Score every whole text, learning from the rows where ``learn`` is true.
 
@@ -169,67 +174,70 @@ def score_texts(
     blocks = size // block_bytes + 1
     dealt = rows.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks)))
 
-    def count(table: pa.Table) -> pa.Table:
-        hashes, counts = [np.array([_END_HASH])], [np.array([np.count_nonzero(table["learned"])])]
-        for chunk in table.to_batches():
-            for part in slices(chunk["text"]):
-                words = split_words(chunk["text"][part], lower=True)
-                learned = np.repeat(chunk["learned"][part].to_numpy(zero_copy_only=False), np.diff(words.bounds))
-                hashes.append(hash_words(words.vocabulary))
-                counts.append(np.bincount(words.codes[learned], minlength=len(words.vocabulary)))
-        own, at = np.unique(np.concatenate(hashes), return_inverse=True)
-        sums = np.bincount(at, np.concatenate(counts), len(own)).astype(np.int64)
-        block = np.full(len(own), table["block"][0].as_py(), np.int64)
-        return pa.table({"block": block, "word": own, "n": sums})
-
-    asked = stage(dealt.groupBy("block").applyInArrow(count, "block bigint, word bigint, n bigint"), f"{folder}/asked")
-    known = asked.filter("n > 0").groupBy("word").agg(F.sum("n").alias("n"))
-    known = stage(known, f"{folder}/words")
-    total, distinct, once, twice = known.agg(
+    asks = "block bigint, length int, key bigint, n bigint"
+    asked = stage(dealt.groupBy("block").applyInArrow(_ask, asks), f"{folder}/asked")
+    known = asked.filter("n > 0").groupBy("length", "key").agg(F.sum("n").alias("n"), F.min("block").alias("home"))
+    known = stage(known.filter((F.col("length") == 1) | (F.col("n") >= least_count)), f"{folder}/known")
+    single = known.filter("length = 1")
+    total, distinct, once, twice = single.agg(
         F.coalesce(F.sum("n"), F.lit(0)), F.count("n"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)
     ).first()
     discount = once / (once + 2 * twice) if once and twice else 0.5
 
-    often = {r[0]: r[1] for r in known.filter(F.col("n") >= max(context_share * total, least_count)).collect()}
-    often.pop(_END_HASH, None)
-    common = np.array(sorted(often), np.int64)
-    codes = np.arange(_END + 1, _END + 1 + len(common), dtype=np.int64)
-    grams = _count_contexts(rows.filter("learned"), common, codes, depth).filter(F.col("n") >= max(joint_share * total, least_count))
-    found: list[dict[int, int]] = [{} for _ in range(depth)]
-    for d, gram, n in grams.collect():
-        found[d - 1][gram] = n
-    ends = max(int(known.filter(F.col("word") == _END_HASH).agg(F.sum("n")).first()[0] or 0), 1)
-    single = {_END: (ends - discount) / max(total, 1)} | {
-        int(code): (often[int(word)] - discount) / total for word, code in zip(common, codes, strict=True)
-    }
-    states, listed = _grow(found, single, max(total, 2))
-    shared = spark.sparkContext.broadcast(SuffixTree(common, codes, states, listed))
-
-    def score(table: pa.Table, counts: pa.Table) -> pa.Table:
-        tree: SuffixTree = shared.value
-        order = np.argsort(counts["word"].to_numpy())
-        hashes, times = counts["word"].to_numpy()[order], counts["n"].to_numpy()[order]
+    wanted, counts = asked.select("block", "length", "key"), known.select("length", "key", "n")
+    frequent, grams = known.filter("length = 2"), {}
+    for length in range(3, max(depth, 2) + 2):
+        answers = wanted.filter(F.col("length") == length - 1).join(frequent.select("key", "home"), "key").select("block", "key", "home")
+        longer = dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+            _extend(length), "block bigint, length int, key bigint, context bigint, suffix bigint, n bigint"
+        )
+        longer = stage(longer, f"{folder}/runs-{length}")
+        if length == 3:
+            grams[2] = longer.filter("length = 2").select("key", "context", "suffix").join(frequent.select("key", "n"), "key")
+        longer = longer.filter(F.col("length") == length)
+        frequent = longer.groupBy("key", "context", "suffix").agg(F.sum("n").alias("n"), F.min("block").alias("home"))
+        frequent = grams[length] = stage(frequent.filter(F.col("n") >= least_count), f"{folder}/frequent-{length}")
+        wanted = wanted.unionByName(longer.select("block", "length", "key"))
+        counts = counts.unionByName(frequent.select(F.lit(length).alias("length"), "key", "n"))
+
+    chances, states = single.select("key", ((F.col("n") - discount) / max(total, 1)).alias("p")), []
+    for length in range(2, max(depth, 1) + 2):
+        kept, chances = _grow(grams[length], counts.filter(F.col("length") == length - 1), chances, max(total, 2))
+        chances = stage(chances, f"{folder}/chances-{length}")
+        states.append(kept.select(F.lit(length - 1).alias("length"), F.col("context").alias("key"), "weight"))
+    entries = stage(counts.join(reduce(DataFrame.unionByName, states), ["length", "key"], "left"), f"{folder}/tree")
+
+    def score(table: pa.Table, tree: pa.Table) -> pa.Table:
+        order = np.argsort(tree["key"].to_numpy())
+        known, times, weights = (tree[c].to_numpy()[order] for c in ("key", "n", "weight"))
+
+        def look_up(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            """How often each run occurs, and its weight if it is a state (else not a number)."""
+            at, seen = _find(known, keys)
+            if not len(known):
+                return np.zeros(len(keys), np.int64), np.full(len(keys), np.nan)
+            return np.where(seen, times[at], 0), np.where(seen, weights[at], np.nan)
+
         out = []
         for chunk in table.to_batches():
             for part in slices(chunk["text"]):
                 words = split_words(chunk["text"][part], lower=True)
-                own = np.append(hash_words(words.vocabulary), _END_HASH)
-                at, seen = _find(hashes, own)
-                c = np.where(seen, times[at] if len(times) else 0, 0)
-                at, seen = _find(tree.common, own[:-1])
-                tokens, contexts, is_end = _contexts(words, np.where(seen, tree.codes[at] if len(tree.codes) else 0, 0), depth)
-                place = np.full(len(tokens), len(own) - 1)
+                keys, whole, is_end = _runs(words, depth + 1)
+                place = np.full(len(is_end), len(words.vocabulary))
                 place[~is_end] = words.codes
+                c, weight = look_up(np.append(hash_words(words.vocabulary), _END))
                 base = np.log10((c + 0.5) / (total + 0.5 * (distinct + 1)))[place]
                 unseen = discount * distinct / total if total else 1.0
                 value = np.log10(np.where(c > 0, (c - discount) / max(total, 1), unseen))[place]
-                for context, state, pairs in zip(contexts, tree.states, tree.listed, strict=True):
-                    used = np.flatnonzero(context)
-                    at, there = _find(state[0], context[used])
-                    used, at = used[there], at[there]
-                    if len(used):
-                        entry, there = _find(pairs[0], context[used] << _BITS | tokens[used])
-                        value[used] = np.where(there, pairs[1][entry], state[1][at] + value[used])
+                n, state, first = c[place], weight[place], (c[-1], weight[-1])
+                for key, within in zip(keys[1:], whole[1:], strict=True):
+                    context, scale = _before(n, first[0]), _before(state, first[1])
+                    used = np.flatnonzero(within & (context > 0) & (n > 0))
+                    n, state, first = np.zeros(len(key), np.int64), np.full(len(key), np.nan), (0, np.nan)
+                    n[used], state[used] = look_up(key[used])
+                    kept = np.flatnonzero(within & ~np.isnan(scale))
+                    listed = np.log10(np.maximum(n[kept] - 0.5, 0.5) / context[kept])
+                    value[kept] = np.where(n[kept] > 0, listed, np.log10(scale[kept]) + value[kept])
                 starts = np.concatenate([[0], np.flatnonzero(is_end)[:-1] + 1])
                 sums = [np.add.reduceat(x, starts) for x in ((c > 0)[place].astype(np.int64), base, value)]
                 out.append(pa.table({
@@ -238,7 +246,7 @@ def score_texts(
                 }))
         return pa.concat_tables(out)
 
-    answers = asked.select("block", "word").join(known, "word").select("block", "word", "n")
+    answers = wanted.join(entries, ["length", "key"]).select("block", "key", "n", "weight")
     kind = rows.schema["id"].dataType.simpleString()
     schema = f"id {kind}, learned boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
     scored = dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, schema)
