@@ -21,7 +21,11 @@ def labelled_sample(
     docs: DataFrame, labels: DataFrame, label: str, learn: Column, id_column: str = "doc_id", text_column: str = "text",
     rows: int = SAMPLE_ROWS, characters: int = SAMPLE_CHARACTERS,
 ) -> tuple[list[str], list[str]]:
-    """Texts labelled 1 and 0, in the order of a hash of their ids, so that reruns learn the same."""
+    """Texts labelled 1 and 0, in the order of a hash of their ids, so that reruns learn the same.
+
+    A text that exceeds what is left of the characters is passed over. If that leaves a class without
+    any of its labelled texts, a ``ValueError`` is raised.
+    """
     known = labels.filter(F.col(label).isin(0, 1)).select(F.col(id_column).alias("_id"), F.col(label).alias("label"))
     texts = docs.filter(learn & F.col(text_column).isNotNull()).select(F.col(id_column).alias("_id"), F.col(text_column).cast("string").alias("text"))
     both, found = texts.join(known, "_id"), []
@@ -29,11 +33,12 @@ def labelled_sample(
         # Ids are chosen before texts are moved.
         chosen = both.filter(F.col("label") == value).select(F.xxhash64("_id").alias("order"), F.length("text").alias("size"), "text")
         taken, used = [], 0
-        for r in chosen.orderBy("order", "text").limit(rows).select("text").toLocalIterator():
-            used += len(r[0])
-            if used > characters:
-                break
-            taken.append(r[0])
+        for r in chosen.filter(F.col("size") <= characters).orderBy("order", "text").limit(rows).select("text").toLocalIterator():
+            if used + len(r[0]) <= characters:
+                used += len(r[0])
+                taken.append(r[0])
+        if not taken and not chosen.isEmpty():
+            raise ValueError(f"every text with {label} {value} is longer than {characters} characters")
         found.append(taken)
     return found[0], found[1]
 
