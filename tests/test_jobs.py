@@ -107,3 +107,20 @@ def test_catalog_ddl_and_views(spark, sf0001, work):
     assert catalog.register_published(spark, root, view_db) == published.version
     counts = {r.table_name: r.rows for r in published.counts.collect()}
     assert spark.sql(f"SELECT count(*) AS n FROM {view_db}.fact_orders").first().n == counts["fact_orders"]
+
+
+def test_fact_files_cover_separate_dates(spark, sf0001, work):
+    clean = jobs.stage(cleaning.clean_sales(read_extract(spark, sf0001)), os.path.join(work, "clean"))
+    merge = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merge, "false")  # a file for every range, as with much more data
+    try:
+        jobs.publish_clean(spark, clean, os.path.join(work, "wh"), work)
+    finally:
+        spark.conf.set(merge, "true")
+    fact = warehouse.read_published(spark, os.path.join(work, "wh")).fact_orders
+    files = fact.groupBy(F.input_file_name()).agg(
+        F.min("date_key"), F.max("date_key"), F.min("fact_id"), F.max("fact_id"), F.count("*")).collect()
+    files = sorted((tuple(r)[1:] for r in files), key=lambda r: r[2])
+    assert len(files) >= 6
+    for (_, last_date, _, last_id, _), (first_date, _, first_id, _, _) in zip(files, files[1:]):
+        assert last_date <= first_date and last_id + 1 == first_id

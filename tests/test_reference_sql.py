@@ -15,6 +15,7 @@ from tillroll.plans import delivery_queries as D
 from tillroll.plans import delivery_sql as DS
 from tillroll.plans import extract_queries as E
 from tillroll.plans import extract_sql as ES
+from tillroll.plans import warehouse_jobs as J
 from tillroll.plans import warehouse_queries as W
 from tillroll.plans import warehouse_sql as WS
 
@@ -71,6 +72,14 @@ CASES = {
     "check_domain": (W.check_domain, WS.CHECK_DOMAIN_SQL),
     "ship_mode_performance": (W.ship_mode_performance, WS.SHIP_MODE_PERFORMANCE_SQL),
     "customer_concentration": (W.customer_concentration, WS.CUSTOMER_CONCENTRATION_SQL),
+    "products_bought_together": (W.products_bought_together, WS.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    "customer_retention": (W.customer_retention, WS.CUSTOMER_RETENTION_SQL),
+    "discount_profitability": (W.discount_profitability, WS.DISCOUNT_PROFITABILITY_SQL),
+    "correction_impact": (E.correction_impact, ES.CORRECTION_IMPACT_SQL),
+    "source_quality_scorecard": (D.source_quality_scorecard, ES.SOURCE_QUALITY_SCORECARD_SQL),
+    "typed_warehouse_load": (J.typed_warehouse_load, WS.TYPED_WAREHOUSE_LOAD_SQL),
+    "warehouse_upsert": (J.warehouse_upsert, ES.WAREHOUSE_UPSERT_SQL),
+    "fan_out_repair": (J.fan_out_repair, WS.FAN_OUT_REPAIR_SQL),
 }
 
 FOLDERS = ("sf0.01", "odd")

@@ -13,8 +13,9 @@ from decimal import Decimal as D
 import pytest
 
 from tillroll.operators import cleaning, reports
-from tillroll.operators.star import build_star, number_fact
+from tillroll.operators.star import build_star
 from tillroll.schema import FIELDS
+from tillroll.sinks import warehouse
 
 T0 = dt.datetime(2024, 1, 5, 8, 0, 0)
 
@@ -61,9 +62,9 @@ def test_dimensions(built):
     ]
 
 
-def test_fact(built):
+def test_fact(built, tmp_path):
     _, lines = built
-    fact = number_fact(lines).orderBy("fact_id")
+    fact = warehouse.write_new_fact(lines, str(tmp_path), "1").orderBy("fact_id")
     assert [tuple(r) for r in fact.collect()] == [
         (1, "O-2", 1, 2, 2, 2, "Same-Day", D("200.00"), 1, D("0.00"), D("50.00"), D("25.00"), -1),
         (2, "O-1", 2, 1, 1, 1, "Second Class", D("100.00"), 2, D("0.20"), D("25.00"), D("25.00"), 3),

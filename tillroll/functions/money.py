@@ -57,6 +57,11 @@ def cents(x: Column) -> Column:
     return (x * 100).cast(_WIDE)
 
 
+def millionths(x: Column) -> Column:
+    """A sum with up to six decimals as an integral count of millionths."""
+    return (x * 1_000_000).cast(_WIDE)
+
+
 def round_half_away(x: Column, scale: int = 2) -> Column:
     """Round a decimal half away from zero and return ``decimal(18,2)``."""
     return F.round(x, scale).cast(MONEY_SQL)

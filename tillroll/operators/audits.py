@@ -53,12 +53,29 @@ def _is_null(df: DataFrame, c: str) -> Column:
     return F.col(c).isNull()
 
 
+def null_faults(logical: str, df: DataFrame) -> dict[str, Column]:
+    """For each column declared NOT NULL: is the value missing?"""
+    return {c: _is_null(df, c) for c in STAR_TABLES[logical] if c in df.columns and c not in NULLABLE}
+
+
+def domain_faults(logical: str) -> dict[str, Column]:
+    """For each column with a declared length, range or size: does the value break it?"""
+    faults: dict[str, Column] = {}
+    for c, n in MAX_LENGTH.get(logical, {}).items():
+        faults[c] = F.char_length(c) > n
+    for c, (lo, hi) in INT_RANGE.get(logical, {}).items():
+        faults[c] = (F.col(c) < lo) | (F.col(c) > hi)
+    for c, bound in DECIMAL_BOUND.get(logical, {}).items():
+        faults[c] = F.abs(F.round(F.col(c), 2)) >= bound
+    return faults
+
+
 def check_not_null(tables: Mapping[str, DataFrame], names: Mapping[str, str]) -> DataFrame:
     """Nulls (and floating NaN) in every column declared NOT NULL."""
     parts = []
     for logical, df in tables.items():
-        cols = [c for c in STAR_TABLES[logical] if c in df.columns and c not in NULLABLE]
-        parts.append(_rows(df, names[logical], "not_null", {c: F.count_if(_is_null(df, c)) for c in cols}))
+        counts = {c: F.count_if(fault) for c, fault in null_faults(logical, df).items()}
+        parts.append(_rows(df, names[logical], "not_null", counts))
     return _union(parts)
 
 
@@ -109,13 +126,7 @@ def check_domain(tables: Mapping[str, DataFrame], names: Mapping[str, str]) -> D
     """Values breaking declared lengths, integer ranges or decimal sizes."""
     parts = []
     for logical, df in tables.items():
-        counts: dict[str, Column] = {}
-        for c, n in MAX_LENGTH.get(logical, {}).items():
-            counts[c] = F.count_if(F.char_length(c) > n)
-        for c, (lo, hi) in INT_RANGE.get(logical, {}).items():
-            counts[c] = F.count_if((F.col(c) < lo) | (F.col(c) > hi))
-        for c, bound in DECIMAL_BOUND.get(logical, {}).items():
-            counts[c] = F.count_if(F.abs(F.round(F.col(c), 2)) >= bound)
+        counts = {c: F.count_if(fault) for c, fault in domain_faults(logical).items()}
         parts.append(_rows(df, names[logical], "domain", counts))
     return _union(parts)
 

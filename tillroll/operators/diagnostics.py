@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.parse import parse_day_first, parse_decimal, parse_int
 from tillroll.functions.text import is_missing, null_if_missing
 from tillroll.operators.cleaning import DEDUP_KEYS, clean_lines
-from tillroll.operators.star import LOCATION_LOOKUP, Star
+from tillroll.operators.star import ADDRESS, LOCATION_LOOKUP
 from tillroll.schema import LINEAGE, PARSED, SOURCE_ORDER
 
 
@@ -25,6 +25,12 @@ def _parsers():
     }
 
 
+def unparseable_count() -> Column:
+    """How many dates and numbers of a raw line are present but fail to parse."""
+    parsers = _parsers()
+    return sum(((~is_missing(c)) & parsers[c](F.col(c)).isNull()).cast("int") for c in PARSED)
+
+
 def unparseable_values(extract: DataFrame) -> DataFrame:
     """Every present date or number that fails to parse, with its line and column."""
     parsers = _parsers()
@@ -97,12 +103,12 @@ def _long(df: DataFrame) -> DataFrame:
     return df.select(F.stack(F.lit(len(df.columns)), *pairs).alias("measure", "value"))
 
 
-def load_counts(extract: DataFrame, star: Star, clean: DataFrame | None = None) -> DataFrame:
+def load_counts(extract: DataFrame, clean: DataFrame | None = None) -> DataFrame:
     """The counts a transform run reports, one row per measure.
 
-    ``clean`` are the deduplicated, cleaned lines of ``extract`` with their
-    parse flags. Every count is a one-row aggregate; plans that share the
-    deduplication shuffle reuse it.
+    ``clean`` are the deduplicated, cleaned lines of ``extract`` with their parse flags. Dimensions
+    are counted by their distinct values and the fact by the lines and location rows of each address,
+    so no key is numbered and nothing is joined.
     """
     clean = clean_lines(extract) if clean is None else clean
     raw = extract.agg(F.count(F.lit(1)).alias("raw_rows"))
@@ -112,15 +118,16 @@ def load_counts(extract: DataFrame, star: Star, clean: DataFrame | None = None)
         F.count_if("bad_ship_date").alias("bad_ship_dates"),
         F.count_if("bad_number").alias("bad_numbers"),
     )
+    addresses = clean.groupBy(*ADDRESS).agg(F.count(F.lit(1)).alias("_lines"))
+    lookups = addresses.groupBy(*LOCATION_LOOKUP).agg(F.sum("_lines").alias("_lines"), F.count(F.lit(1)).alias("_rows"))
 
-    def size(df: DataFrame, name: str) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).alias(name))
+    def values(column: str, name: str) -> DataFrame:
+        return clean.select(column).distinct().agg(F.count(F.lit(1)).alias(name))
 
+    places = lookups.agg(F.sum("_rows").alias("locations"), F.sum(F.col("_lines") * F.col("_rows")).alias("fact_rows"))
     parts = [
-        _long(raw), _long(kept),
-        _long(size(star.dim_customer, "customers")), _long(size(star.dim_product, "products")),
-        _long(size(star.dim_location, "locations")), _long(size(star.dim_date, "dates")),
-        _long(size(star.fact_orders, "fact_rows")),
+        _long(raw), _long(kept), _long(values("customer_id", "customers")), _long(values("product_id", "products")),
+        _long(values("order_date", "dates")), _long(places.na.fill(0)),
     ]
     counts = reduce(DataFrame.unionByName, parts)
     removed = counts.agg(

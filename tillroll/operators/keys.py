@@ -48,15 +48,24 @@ def dense_key(
     from tillroll.sinks.staging import stage
 
     folder = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/dense-keys/{uuid.uuid4().hex}"
+    return offset_keys(stage(in_ranges(df, order, partitions), folder), key).select(key, *df.columns)
+
+
+def in_ranges(df: DataFrame, order: OrderSpec, partitions: int | None = None) -> DataFrame:
+    """The rows dealt to ranges of ``order`` and sorted, each with its partition and position.
+
+    Without an explicit count adaptive execution may merge adjacent ranges of a small input; merged
+    ranges stay in order, so the numbering is unaffected.
+    """
     orders = _orders(order)
-    # Without an explicit count adaptive execution may merge adjacent ranges of a
-    # small input; merged ranges stay in order, so the numbering is unaffected.
-    repartitioned = df.repartitionByRange(partitions, *orders) if partitions else df.repartitionByRange(*orders)
-    ranged = repartitioned.sortWithinPartitions(*orders)
-    numbered = stage(
-        ranged.select("*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_pos")),
-        folder,
+    ranged = df.repartitionByRange(partitions, *orders) if partitions else df.repartitionByRange(*orders)
+    return ranged.sortWithinPartitions(*orders).select(
+        "*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_pos")
     )
+
+
+def offset_keys(numbered: DataFrame, key: str) -> DataFrame:
+    """Number the rows of :func:`in_ranges` 1..N; ``numbered`` must be stored, not computed anew per use."""
     sizes = numbered.groupBy("_part").agg(
         F.count(F.lit(1)).alias("_size"), F.min("_pos").alias("_first")
     )
@@ -64,7 +73,6 @@ def dense_key(
     offsets = sizes.select(
         "_part", "_first", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset")
     )
-    keyed = numbered.join(F.broadcast(offsets), "_part").withColumn(
+    return numbered.join(F.broadcast(offsets), "_part").withColumn(
         key, (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("bigint")
     )
-    return keyed.select(key, *df.columns)

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import cents, half_away_ratio
+from tillroll.functions.money import half_away_ratio, millionths
 from tillroll.operators.star import Star
 from tillroll.schema import MONEY_SQL
 
@@ -87,16 +87,17 @@ def star_view(star: Star, dims: Iterable[str], flt: DashboardFilter = NO_FILTER)
 # Measures -------------------------------------------------------------------
 
 def _sum(c: str) -> Column:
-    """The exact sum of the stored values, rounded to cents once at the end."""
-    return F.round(F.sum(F.col(c).cast("decimal(28,6)")), 2)
+    """The exact sum of the stored values; ratios, ranks and signs are taken before it is rounded."""
+    return F.sum(F.col(c).cast("decimal(28,6)"))
 
 
 def _out(c: Column) -> Column:
+    """A sum rounded half away from zero to cents."""
     return c.cast(MONEY_SQL)
 
 
 def _margin(profit: Column, sales: Column) -> Column:
-    return half_away_ratio(cents(profit), cents(sales), 100)
+    return half_away_ratio(millionths(profit), millionths(sales), 100)
 
 
 def _summed(view: DataFrame, by: Sequence[str], distinct_orders: bool = True) -> DataFrame:
@@ -121,7 +122,7 @@ def kpi_totals(star: Star, flt: DashboardFilter = NO_FILTER) -> DataFrame:
         _out(F.col("_s")).alias("total_revenue"),
         _out(F.col("_p")).alias("total_profit"),
         F.col("_o").cast("bigint").alias("total_orders"),
-        half_away_ratio(cents(F.col("_s")), F.col("_n") * 100, 1).alias("avg_order_value"),
+        half_away_ratio(millionths(F.col("_s")), F.col("_n") * 1_000_000, 1).alias("avg_order_value"),
         _margin(F.col("_p"), F.col("_s")).alias("overall_margin_pct"),
     )
 
@@ -212,7 +213,7 @@ def yoy_growth(star: Star, flt: DashboardFilter = NO_FILTER) -> DataFrame:
     return agg.select(
         "order_year",
         _out(F.col("_s")).alias("annual_revenue"),
-        half_away_ratio(cents(F.col("_s") - prev), cents(prev), 100).alias("yoy_growth_pct"),
+        half_away_ratio(millionths(F.col("_s") - prev), millionths(prev), 100).alias("yoy_growth_pct"),
     ).orderBy(order)
 
 
@@ -226,7 +227,7 @@ def category_share(star: Star, flt: DashboardFilter = NO_FILTER) -> DataFrame:
     return agg.select(
         "category",
         _out(F.col("_s")).alias("revenue"),
-        half_away_ratio(cents(F.col("_s")), cents(total), 100).alias("share_pct"),
+        half_away_ratio(millionths(F.col("_s")), millionths(total), 100).alias("share_pct"),
     ).orderBy(F.col("revenue").desc_nulls_last(), F.col("category").asc_nulls_first())
 
 
@@ -364,6 +365,6 @@ def customer_concentration(star: Star, k: int = 10, flt: DashboardFilter = NO_FI
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("revenue_rank"),
         "customer_id",
         _out(F.col("_s")).alias("revenue"),
-        half_away_ratio(cents(F.col("_s")), cents(F.col("_t")), 100).alias("share_pct"),
-        half_away_ratio(cents(F.sum("_s").over(running)), cents(F.col("_t")), 100).alias("cumulative_share_pct"),
+        half_away_ratio(millionths(F.col("_s")), millionths(F.col("_t")), 100).alias("share_pct"),
+        half_away_ratio(millionths(F.sum("_s").over(running)), millionths(F.col("_t")), 100).alias("cumulative_share_pct"),
     ).orderBy("revenue_rank")

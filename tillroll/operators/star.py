@@ -132,9 +132,3 @@ def build_star(clean: DataFrame, location_keys: Sequence[str] = LOCATION_LOOKUP)
     lines = build_fact_lines(clean, dim_customer, dim_product, dim_location, dim_date, location_keys)
     star = Star(dim_date, dim_customer, dim_product, dim_location, lines.select(*FACT_MEASURES))
     return star, lines
-
-
-def number_fact(lines: DataFrame) -> DataFrame:
-    """Add ``fact_id`` 1..N ordered by date key, then source order, then location key."""
-    order = [F.col("date_key").asc_nulls_last(), *SOURCE_ORDER, F.col("location_key").asc_nulls_last()]
-    return dense_key(lines, order, "fact_id").select("fact_id", *FACT_MEASURES)

@@ -9,7 +9,7 @@ one row per delivery.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import half_away_ratio
@@ -24,11 +24,12 @@ def _names_array(names) -> F.Column:
     return F.array(*(F.lit(n) for n in names))
 
 
-def delivery_line_stats(extract: DataFrame) -> DataFrame:
-    """Per delivery: its line count and, for each field, how many lines lack it."""
+def delivery_line_stats(extract: DataFrame, *more: Column) -> DataFrame:
+    """Per delivery: its line count, for each field how many lines lack it, and ``more`` aggregates."""
     return extract.groupBy(*DELIVERY).agg(
         F.count(F.lit(1)).alias("rows"),
         *(F.count_if(is_missing(f)).alias(f"_miss_{f}") for f in FIELDS),
+        *more,
     )
 
 
@@ -87,7 +88,7 @@ def null_profile(
 
 def validation_gate(
     deliveries: DataFrame, extract: DataFrame, min_rows: int = MIN_ROWS,
-    required=REQUIRED_HEADERS, warn_pct: int = NULL_WARN_PCT,
+    required=REQUIRED_HEADERS, warn_pct: int = NULL_WARN_PCT, stats: DataFrame | None = None,
 ) -> DataFrame:
     """Whether each delivery may land, the first failed check, and its warning count.
 
@@ -95,7 +96,7 @@ def validation_gate(
     count. Missing-value warnings (as in ``null_profile``) are counted but
     never block. One aggregation of the extract feeds all three.
     """
-    stats = delivery_line_stats(extract)
+    stats = delivery_line_stats(extract) if stats is None else stats
     names = deliveries.select(
         *DELIVERY, "header", F.transform("header", lambda h: normalize_name(h)).alias("_names")
     )

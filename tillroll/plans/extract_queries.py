@@ -8,8 +8,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import cleaning, diagnostics, reports
-from tillroll.operators.star import Star, build_star
+from tillroll.operators import cleaning, corrections, diagnostics, reports
+from tillroll.operators.star import (
+    ADDRESS,
+    Star,
+    build_dim_customer,
+    build_dim_date,
+    build_dim_location,
+    build_dim_product,
+    build_star,
+)
 from tillroll.schema import LABELS, LINEAGE, MONEY
 from tillroll.session import run_dir
 from tillroll.sinks.staging import stage
@@ -102,19 +110,19 @@ def parse_failure_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def dim_customer(spark: SparkSession, base_dir: str) -> DataFrame:
-    return built_star(spark, base_dir).dim_customer
+    return build_dim_customer(_clean(spark, base_dir))
 
 
 def dim_product(spark: SparkSession, base_dir: str) -> DataFrame:
-    return built_star(spark, base_dir).dim_product
+    return build_dim_product(_clean(spark, base_dir))
 
 
 def dim_location(spark: SparkSession, base_dir: str) -> DataFrame:
-    return built_star(spark, base_dir).dim_location
+    return build_dim_location(_clean(spark, base_dir))
 
 
 def dim_date(spark: SparkSession, base_dir: str) -> DataFrame:
-    return built_star(spark, base_dir).dim_date
+    return build_dim_date(_clean(spark, base_dir))
 
 
 def fact_orders(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -123,17 +131,13 @@ def fact_orders(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def load_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows read, duplicates removed, dimension sizes, fact rows and parse failures."""
-    extract = read_extract(spark, base_dir)
-    clean = _staged_lines(spark, base_dir)
-    star = build_star(clean.select(*cleaning.CLEAN_COLUMNS))[0]
-    return diagnostics.load_counts(extract, star, clean)
+    return diagnostics.load_counts(read_extract(spark, base_dir), _staged_lines(spark, base_dir))
 
 
 def location_lookup_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Addresses that match several location rows and so multiply fact rows."""
     clean = _staged_lines(spark, base_dir).select(*cleaning.CLEAN_COLUMNS)
-    star = build_star(clean)[0]
-    return diagnostics.location_lookup_conflicts(clean, star.dim_location)
+    return diagnostics.location_lookup_conflicts(clean, clean.select(*ADDRESS).distinct())
 
 
 def extract_revenue_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -144,3 +148,8 @@ def extract_revenue_by_category(spark: SparkSession, base_dir: str) -> DataFrame
 def extract_kpi_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Headline figures straight from the extract, through the built fact."""
     return reports.kpi_totals(built_star(spark, base_dir))
+
+
+def correction_impact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly revenue and profit by the first and by the last version of each order line."""
+    return corrections.correction_impact(read_extract(spark, base_dir))

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from tillroll.plans.sql_parts import (
-    cents_half_even, day_first, decimal, integer, label, margin, mean, missing, money, out, value,
+    DELIVERIES, cents_half_even, day_first, decimal, integer, label, margin, mean, missing, money, out, value,
 )
-from tillroll.plans.delivery_sql import TRANSFORM_INPUT_SQL
+from tillroll.plans.delivery_sql import TRANSFORM_INPUT_SQL, VALIDATION_GATE_SQL
 from tillroll.plans.warehouse_sql import audit_sql
 from tillroll.schema import FIELDS
 
@@ -211,3 +211,68 @@ TRANSFORM_JOB_SQL = f"WITH {star_ctes(TRANSFORM_INPUT_SQL)} SELECT * FROM fact_o
 BUILT_STAR_AUDIT_SQL = f"WITH {_STAR} " + " UNION ALL ".join(
     audit_sql("", fact_has_id=False, floating=False).values()
 )
+
+CORRECTION_IMPACT_SQL = f"""
+WITH lines AS ({_lines()}),
+v AS (SELECT *, row_number() OVER w AS pos, count(*) OVER (PARTITION BY order_id, product_id) AS n
+  FROM lines WHERE order_id IS NOT NULL AND product_id IS NOT NULL
+  WINDOW w AS (PARTITION BY order_id, product_id ORDER BY received_at, file_name, line_no)),
+b AS (SELECT a.order_year, a.order_month, a.sales AS s1, a.profit AS p1, z.sales AS s2, z.profit AS p2,
+    (a.sales, a.quantity, a.discount, a.profit) IS DISTINCT FROM (z.sales, z.quantity, z.discount, z.profit) AS changed
+  FROM v a JOIN v z ON a.order_id = z.order_id AND a.product_id = z.product_id AND a.pos = 1 AND z.pos = z.n)
+SELECT order_year, order_month, count(*) AS pairs, count(*) FILTER (WHERE changed) AS changed_pairs,
+  {out("sum(s1)")} AS first_revenue, {out("sum(s2)")} AS last_revenue,
+  {out("sum(p1)")} AS first_profit, {out("sum(p2)")} AS last_profit
+FROM b GROUP BY ALL"""
+
+SOURCE_QUALITY_SCORECARD_SQL = f"""
+WITH gate AS ({VALIDATION_GATE_SQL}), dropped AS ({DROPPED_DUPLICATE_LINES_SQL}), bad AS ({UNPARSEABLE_VALUES_SQL}),
+n AS (SELECT file_name, received_at, count(*) AS n FROM order_extract GROUP BY ALL),
+nd AS (SELECT file_name, received_at, count(*) AS n FROM dropped GROUP BY ALL),
+nb AS (SELECT file_name, received_at, count(*) AS n FROM bad GROUP BY ALL)
+SELECT source_system, CAST(date_trunc('month', received_at) AS DATE) AS received_month, count(*) AS deliveries,
+  count(*) FILTER (WHERE NOT passed) AS failed_deliveries, CAST(coalesce(sum(n.n), 0) AS BIGINT) AS lines,
+  CAST(coalesce(sum(nd.n), 0) AS BIGINT) AS dropped_lines, CAST(coalesce(sum(nb.n), 0) AS BIGINT) AS unparseable_values
+FROM {DELIVERIES} d JOIN gate USING (file_name, received_at) LEFT JOIN n USING (file_name, received_at)
+  LEFT JOIN nd USING (file_name, received_at) LEFT JOIN nb USING (file_name, received_at)
+GROUP BY ALL"""
+
+_DIMENSIONS = {  # natural key, attributes taken over, order of new rows
+    "customer": (("customer_id",), ("customer_name", "segment"), "received_at, file_name, line_no"),
+    "product": (("product_id",), ("product_name", "category", "sub_category"), "received_at, file_name, line_no"),
+    "location": (("country", "city", "state", "postal_code", "region"), (), "received_at, file_name, line_no"),
+    "date": (("order_date",), (), "order_date ASC NULLS LAST"),
+}
+
+
+def _grown(name: str) -> str:
+    """A stored dimension with a row for each value of ``clean`` that it lacks."""
+    on, attributes, order = _DIMENSIONS[name]
+    columns = ", ".join(on + attributes)
+    same = " AND ".join(f"w.{c} IS NOT DISTINCT FROM c.{c}" for c in on)
+    return f"""
+SELECT {name}_key, {columns} FROM wh_dim_{name} UNION ALL
+SELECT (SELECT max({name}_key) FROM wh_dim_{name}) + row_number() OVER (ORDER BY {order}), {columns} FROM (
+  SELECT * FROM clean c WHERE NOT EXISTS (SELECT 1 FROM wh_dim_{name} w WHERE {same})
+  QUALIFY row_number() OVER (PARTITION BY {", ".join(on)} ORDER BY received_at, file_name, line_no) = 1)"""
+
+
+WAREHOUSE_UPSERT_SQL = f"""
+WITH lines AS ({_lines()}),
+clean AS (SELECT * FROM lines QUALIFY row_number() OVER
+  (PARTITION BY order_id, product_id ORDER BY received_at, file_name, line_no) = 1),
+{", ".join(f"all_{name} AS ({_grown(name)})" for name in _DIMENSIONS)},
+{", ".join(f"one_{name} AS (SELECT {on[0]}, min({name}_key) AS {name}_key FROM all_{name} GROUP BY ALL)" for name, (on, _, _) in _DIMENSIONS.items() if name != "location")},
+held AS (SELECT DISTINCT order_id, product_id, true AS stored FROM wh_fact_orders JOIN wh_dim_product USING (product_key))
+SELECT (SELECT max(fact_id) FROM wh_fact_orders) + row_number() OVER
+    (ORDER BY received_at, file_name, line_no, location_key) AS fact_id,
+  c.order_id, date_key, customer_key, product_key, location_key, ship_mode, sales, quantity, discount, profit,
+  profit_margin, days_to_ship
+FROM clean c
+  LEFT JOIN held h ON h.order_id IS NOT DISTINCT FROM c.order_id AND h.product_id IS NOT DISTINCT FROM c.product_id
+  JOIN one_customer k ON k.customer_id IS NOT DISTINCT FROM c.customer_id
+  JOIN one_product p ON p.product_id IS NOT DISTINCT FROM c.product_id
+  JOIN one_date d ON d.order_date IS NOT DISTINCT FROM c.order_date
+  JOIN all_location l ON l.city IS NOT DISTINCT FROM c.city AND l.state IS NOT DISTINCT FROM c.state
+    AND l.postal_code IS NOT DISTINCT FROM c.postal_code
+WHERE stored IS NULL"""

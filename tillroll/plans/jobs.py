@@ -24,7 +24,6 @@ from tillroll.operators.star import (
     build_dim_product,
     build_fact_lines,
     build_star,
-    number_fact,
 )
 from tillroll.schema import DELIVERY, FACT_MEASURES
 from tillroll.session import run_dir, run_time
@@ -147,8 +146,8 @@ def publish_clean(
     """Build the star from staged clean lines and publish it as one new version.
 
     Dimensions are written first and the fact is looked up against the
-    written dimensions; the fact lines are numbered with ``fact_id`` along a
-    range partitioning on ``date_key`` that the fact write reuses.
+    written dimensions; it is numbered with ``fact_id`` and stored in date order
+    in one write.
     With ``audit_path`` the written tables are audited before the marker is
     written; in strict mode a violation leaves the version unpublished.
     """
@@ -163,7 +162,7 @@ def publish_clean(
     lines = build_fact_lines(
         clean, written["dim_customer"], written["dim_product"], written["dim_location"], written["dim_date"]
     )
-    fact = warehouse.write_fact(number_fact(lines), root, version)
+    fact = warehouse.write_new_fact(lines, root, version)
     audit = None
     if audit_path is not None:
         tables = {**written, "fact_orders": fact.drop("fact_id")}

@@ -10,7 +10,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import audits, reports
+from tillroll.operators import audits, reports, sales_analysis
 from tillroll.operators.reports import DashboardFilter
 from tillroll.sources.tables import read_warehouse, warehouse_names
 
@@ -129,3 +129,15 @@ def ship_mode_performance(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def customer_concentration(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.customer_concentration(_wh(spark, base_dir))
+
+
+def products_bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sales_analysis.products_bought_together(_wh(spark, base_dir))
+
+
+def customer_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sales_analysis.customer_retention(_wh(spark, base_dir))
+
+
+def discount_profitability(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sales_analysis.discount_profitability(_wh(spark, base_dir))

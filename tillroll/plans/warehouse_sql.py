@@ -196,3 +196,65 @@ SELECT CAST(row_number() OVER (ORDER BY rev DESC NULLS LAST, customer_id NULLS F
   {ratio(cents("rev"), cents("(SELECT total FROM t)"), 100)} AS share_pct,
   {ratio(cents("sum(rev) OVER (ORDER BY rev DESC NULLS LAST, customer_id NULLS FIRST ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"), cents("(SELECT total FROM t)"), 100)} AS cumulative_share_pct
 FROM top ORDER BY revenue_rank"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH i AS (SELECT DISTINCT order_id, product_id FROM wh_fact_orders JOIN wh_dim_product USING (product_key)
+  WHERE order_id IS NOT NULL),
+o AS (SELECT product_id, count(*) AS n FROM i GROUP BY product_id)
+SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS orders_together,
+  any_value(oa.n) AS orders_a, any_value(ob.n) AS orders_b,
+  CAST(count(*) AS DOUBLE) * (SELECT count(DISTINCT order_id) FROM i) / (any_value(oa.n) * any_value(ob.n)) AS lift
+FROM i a JOIN i b ON a.order_id = b.order_id AND a.product_id < b.product_id
+  JOIN o oa ON oa.product_id = a.product_id JOIN o ob ON ob.product_id = b.product_id
+GROUP BY ALL"""
+
+CUSTOMER_RETENTION_SQL = f"""
+WITH m AS (SELECT customer_id, CAST(date_trunc('month', order_date) AS DATE) AS mon, sum(s) AS rev
+  FROM {_F} f JOIN wh_dim_date USING (date_key) JOIN wh_dim_customer USING (customer_key)
+  WHERE order_date IS NOT NULL GROUP BY ALL),
+c AS (SELECT *, min(mon) OVER (PARTITION BY customer_id) AS cohort_month FROM m),
+g AS (SELECT cohort_month, CAST(date_diff('month', cohort_month, mon) AS INTEGER) AS months_since,
+  count(*) AS active_customers, sum(rev) AS rev FROM c GROUP BY ALL),
+t AS (SELECT cohort_month, count(DISTINCT customer_id) AS cohort_customers FROM c GROUP BY ALL)
+SELECT cohort_month, months_since, cohort_customers, active_customers,
+  {ratio("active_customers", "cohort_customers", 100)} AS retention_pct, {out("rev")} AS revenue
+FROM g JOIN t USING (cohort_month)"""
+
+DISCOUNT_PROFITABILITY_SQL = f"""
+SELECT category, sub_category, CAST(round(CAST(discount AS DECIMAL(18,6)), 2) AS DECIMAL(18,2)) AS discount,
+  count(*) AS lines, {out("sum(s)")} AS revenue, {out("sum(p)")} AS profit, {margin("sum(p)", "sum(s)")} AS margin_pct
+FROM {_F} f JOIN wh_dim_product USING (product_key) GROUP BY ALL"""
+
+_SAME_LINE = ", ".join(c for c in STAR_TABLES["fact_orders"] if c not in ("fact_id", "location_key"))
+
+FAN_OUT_REPAIR_SQL = f"""
+WITH l AS (SELECT f.*, d.location_key AS known, min(f.location_key) OVER (
+    PARTITION BY {", ".join("f." + c for c in _SAME_LINE.split(", "))}, city, state, postal_code, d.location_key IS NULL) AS first
+  FROM wh_fact_orders f LEFT JOIN wh_dim_location d ON f.location_key = d.location_key)
+SELECT {", ".join(STAR_TABLES["fact_orders"])} FROM l WHERE known IS NULL OR location_key = first"""
+
+
+def _keeps(table: str) -> str:
+    """Rows of a warehouse table without a missing value or one outside its declared bounds."""
+    name = table.removeprefix("wh_")
+    tests = [f"{c} IS NOT NULL" for c in STAR_TABLES[name] if c not in NULLABLE]
+    if name == "fact_orders":
+        tests += [f"NOT isnan({c})" for c in ("sales", "discount", "profit", "profit_margin")]
+    tests += [f"coalesce(length({c}) <= {n}, true)" for c, n in MAX_LENGTH.get(name, {}).items()]
+    tests += [f"{c} BETWEEN {lo} AND {hi}" for c, (lo, hi) in INT_RANGE.get(name, {}).items()]
+    tests += [f"abs(round(CAST({c} AS DECIMAL(28,6)), 2)) < {n}" for c, n in DECIMAL_BOUND.get(name, {}).items()]
+    return f"SELECT * FROM {table} WHERE {' AND '.join(tests)}"
+
+
+TYPED_WAREHOUSE_LOAD_SQL = f"""
+WITH f AS ({_keeps("wh_fact_orders")}), l AS ({_keeps("wh_dim_location")}),
+d AS (SELECT * FROM ({_keeps("wh_dim_date")}) QUALIFY row_number() OVER (PARTITION BY order_date ORDER BY date_key) = 1),
+p AS (SELECT * FROM ({_keeps("wh_dim_product")}) QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY product_key) = 1),
+k AS (SELECT * FROM ({_keeps("wh_dim_customer")}) QUALIFY row_number() OVER (PARTITION BY customer_key ORDER BY customer_id) = 1),
+c AS (SELECT * FROM k QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY customer_key) = 1)
+SELECT fact_id, order_id, date_key, customer_key, product_key, location_key, ship_mode,
+  CAST(sales AS DECIMAL(10,2)) AS sales, CAST(quantity AS TINYINT) AS quantity, CAST(discount AS DECIMAL(4,2)) AS discount,
+  CAST(profit AS DECIMAL(10,2)) AS profit, CAST(profit_margin AS DECIMAL(6,2)) AS profit_margin,
+  CAST(days_to_ship AS TINYINT) AS days_to_ship
+FROM f SEMI JOIN d USING (date_key) SEMI JOIN c USING (customer_key) SEMI JOIN p USING (product_key)
+  SEMI JOIN l USING (location_key)"""

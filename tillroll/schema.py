@@ -68,6 +68,12 @@ INT_RANGE = {
 DECIMAL_BOUND = {
     "fact_orders": {"sales": 100000000, "profit": 100000000, "discount": 100, "profit_margin": 10000},
 }
+# Declared types of the columns whose stored type is wider; keys are 64-bit, text stays text.
+DECLARED_TYPES = {
+    "order_year": "smallint", "order_month": "tinyint", "order_quarter": "tinyint",
+    "sales": "decimal(10,2)", "quantity": "tinyint", "discount": "decimal(4,2)",
+    "profit": "decimal(10,2)", "profit_margin": "decimal(6,2)", "days_to_ship": "tinyint",
+}
 # Every warehouse column is declared NOT NULL except the postal code.
 NULLABLE = {"postal_code"}
 
