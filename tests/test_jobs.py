@@ -93,6 +93,19 @@ def test_jdbc_round_trip_replaces_the_table(spark):
     assert sorted(back.collect()) == sorted(df.collect())
 
 
+def test_jdbc_reads_in_parts_without_losing_rows(spark):
+    url = f"jdbc:derby:memory:test_{uuid.uuid4().hex[:8]};create=true"
+    keys = [None, None, -5, 0, 3, 3, 40, 41, 1000]
+    df = spark.createDataFrame([(k, i) for i, k in enumerate(keys)], "k bigint, v int")
+    jdbc.write_jdbc(df, url, "t")
+    for bounds in (None, (0, 40)):
+        back = jdbc.read_jdbc(spark, url, "t", split_by="k", parts=4, bounds=bounds)
+        assert back.rdd.getNumPartitions() == 4
+        assert sorted(r.v for r in back.collect()) == list(range(len(keys)))
+    jdbc.write_jdbc(df.filter("k IS NULL"), url, "t")
+    assert jdbc.read_jdbc(spark, url, "t", split_by="k").count() == 2
+
+
 def test_catalog_ddl_and_views(spark, sf0001, work):
     from tillroll.sinks import catalog
 

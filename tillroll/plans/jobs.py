@@ -254,7 +254,7 @@ def jdbc_load(spark: SparkSession, base_dir: str, url: str | None = None, table:
     run = run_dir(spark, "jdbc-load")
     star, _ = build_star(_staged_clean(spark, base_dir, run))
     jdbc.write_jdbc(star.fact_orders, url, table)
-    return jdbc.read_jdbc(spark, url, table).select(*FACT_MEASURES)
+    return jdbc.read_jdbc(spark, url, table, split_by="date_key").select(*FACT_MEASURES)
 
 
 def report_refresh_job(spark: SparkSession, base_dir: str) -> DataFrame:
