@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import bpe, divergence, exact_dedup, language_model, near_dedup, packing, quality, sharding, toxicity, warc
+from tillroll.llm import bpe, collocations, divergence, exact_dedup, language_model, near_dedup, packing, quality, sharding, toxicity, warc
 from tillroll.session import run_dir
 from tillroll.sources.tables import read_table
 
@@ -98,3 +98,8 @@ def _predictions(scored: DataFrame, held_out: Column, threshold: float) -> DataF
 def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """The component of near-duplicates that each document belongs to."""
     return near_dedup.near_duplicates(read_table(spark, base_dir, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The phrases of two and three words that hold together best, by language."""
+    return collocations.collocations(collocations.phrase_counts(read_table(spark, base_dir, "documents")))
