@@ -31,6 +31,8 @@ TRIGGER = 32
 LONGEST_CHUNK = 4096
 #: Bits of the bitmap of frequent pairs, 8 MB. When more pairs are frequent, more rare phrases are counted in vain.
 BITMAP_BITS = 26
+#: Phrases of a language are ranked in so many parts before the best of all are.
+PARTS = 64
 #: Stands for every run of characters that no phrase crosses.
 BREAK = "."
 _BREAKS = r"[.,;:!?\x0A-\x0D]+"
@@ -191,7 +193,11 @@ def collocations(phrases: DataFrame, least: int = 10, top: int = 2000) -> DataFr
         F.max("a").alias("_longer")
     )
     free = scored.join(inside, ["lang", "phrase"], "left").filter("_longer IS NULL OR 100 * _longer < 50 * a")
-    order = Window.partitionBy("lang").orderBy(F.desc("_cut.score"), F.desc("a"), "phrase")
-    best = free.withColumn("rank", F.row_number().over(order).cast("long")).filter(F.col("rank") <= top)
+    order = [F.desc("_cut.score"), F.desc("a"), "phrase"]
+    # Ranked in parts first, so that one language with most of the phrases is no task of its own.
+    best = free.withColumn("_part", F.pmod(F.xxhash64("phrase"), F.lit(PARTS)))
+    for by in (["lang", "_part"], ["lang"]):
+        rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order)).cast("long")
+        best = best.withColumn("rank", rank).filter(F.col("rank") <= top)
     sizes = phrases.filter("words = 1").groupBy("lang").agg(F.sum("n").alias("n"))
     return best.join(sizes, "lang").select("lang", "rank", "phrase", "a", "_cut.l", "_cut.r", "n", "_cut.score")
