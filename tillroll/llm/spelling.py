@@ -21,6 +21,8 @@ from tillroll.llm.words import plain_text, slices, split_words
 from tillroll.session import run_dir
 from tillroll.sinks.staging import stage
 
+#: Bytes of text that are split into words at a time.
+SLICE_BYTES = 2 << 20
 #: Closes a word; no word may contain it.
 END = "\x00"
 #: What words are made of: Latin letters with and without accents.
@@ -29,7 +31,7 @@ LETTERS = "A-Za-zÀ-ÿ"
 
 def _count(batches: Iterator[pa.RecordBatch], least_length: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in slices(batch["text"]):
+        for part in slices(batch["text"], SLICE_BYTES):
             words = split_words(pc.replace_substring_regex(plain_text(batch["text"][part]), f"[^{LETTERS}]+", " "), lower=True)
             long = pc.greater_equal(pc.utf8_length(words.vocabulary), least_length).to_numpy(zero_copy_only=False)
             n = np.bincount(words.codes, minlength=len(words.vocabulary))
