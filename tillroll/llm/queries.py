@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import bpe, collocations, divergence, exact_dedup, language_model, near_dedup, packing, quality, sharding, toxicity, warc
+from tillroll.llm import bpe, collocations, divergence, exact_dedup, language_model, near_dedup, packing, personal_data, quality, sharding, toxicity, warc
 from tillroll.session import run_dir
 from tillroll.sources.tables import read_table
 
@@ -103,3 +103,19 @@ def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
     """The phrases of two and three words that hold together best, by language."""
     return collocations.collocations(collocations.phrase_counts(read_table(spark, base_dir, "documents")))
+
+
+def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much personal data each document holds, and where."""
+    docs = read_table(spark, base_dir, "documents")
+    found = personal_data.personal_data(docs, personal_data.fit_detector(docs))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(exact, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    exact = F.filter("spans", lambda s: s["exact"])
+    counts = [count(kind) for kind in ("email", "ip", "card", "phone")]
+    return found.select("doc_id", *counts, F.sha2(listed(exact), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
