@@ -23,24 +23,34 @@ def labelled_sample(
 ) -> tuple[list[str], list[str]]:
     """Texts labelled 1 and 0, in the order of a hash of their ids, so that reruns learn the same.
 
-    A text that exceeds what is left of the characters is passed over. If that leaves a class without
-    any of its labelled texts, a ``ValueError`` is raised.
+    Ids are chosen by their hash and the length of their text; only the chosen texts are then fetched, and no
+    text is shuffled. Both classes are filled in turns. A text that exceeds what is left of the
+    characters is passed over. If that leaves a class without any of its labelled texts, a ``ValueError`` is raised.
     """
     known = labels.filter(F.col(label).isin(0, 1)).select(F.col(id_column).alias("_id"), F.col(label).alias("label"))
     texts = docs.filter(learn & F.col(text_column).isNotNull()).select(F.col(id_column).alias("_id"), F.col(text_column).cast("string").alias("text"))
-    both, found = texts.join(known, "_id"), []
+    sizes = texts.select("_id", F.length("text").alias("size")).join(known, "_id").groupBy("_id", "label").agg(F.sum("size").alias("size"))
+    fitting = sizes.filter(F.col("size") <= characters)
+    drawn = [
+        (place, -value, r["_id"], r["size"]) for value in (1, 0)
+        for place, r in enumerate(fitting.filter(F.col("label") == value).orderBy(F.xxhash64("_id"), "_id").limit(rows).collect())
+    ]
+    chosen, used = [], 0
+    for _, value, key, size in sorted(drawn, key=lambda d: d[:2]):
+        if used + size <= characters:
+            used += size
+            chosen.append((key, -value))
     for value in (1, 0):
-        # Ids are chosen before texts are moved.
-        chosen = both.filter(F.col("label") == value).select(F.xxhash64("_id").alias("order"), F.length("text").alias("size"), "text")
-        taken, used = [], 0
-        for r in chosen.filter(F.col("size") <= characters).orderBy("order", "text").limit(rows).select("text").toLocalIterator():
-            if used + len(r[0]) <= characters:
-                used += len(r[0])
-                taken.append(r[0])
-        if not taken and not chosen.isEmpty():
+        if all(v != value for _, v in chosen) and not sizes.filter(F.col("label") == value).isEmpty():
             raise ValueError(f"every text with {label} {value} is longer than {characters} characters")
-        found.append(taken)
-    return found[0], found[1]
+    if not chosen:
+        return [], []
+    kind = texts.schema["_id"].dataType.simpleString()
+    wanted = docs.sparkSession.createDataFrame(chosen, f"_id {kind}, label int")
+    # At most twice as many ids as there are rows of a class.
+    found = texts.join(F.broadcast(wanted), "_id").select("label", F.xxhash64("_id").alias("order"), "text").collect()
+    found.sort(key=lambda r: (r["order"], r["text"]))
+    return [r["text"] for r in found if r["label"] == 1], [r["text"] for r in found if r["label"] == 0]
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1e-3, steps: int = 40) -> np.ndarray:
