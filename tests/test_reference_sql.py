@@ -15,6 +15,7 @@ from tillroll.plans import delivery_queries as D
 from tillroll.plans import delivery_sql as DS
 from tillroll.plans import extract_queries as E
 from tillroll.plans import extract_sql as ES
+from tillroll.plans import jobs
 from tillroll.plans import warehouse_jobs as J
 from tillroll.plans import warehouse_queries as W
 from tillroll.plans import warehouse_sql as WS
@@ -76,12 +77,22 @@ CASES = {
     "customer_retention": (W.customer_retention, WS.CUSTOMER_RETENTION_SQL),
     "discount_profitability": (W.discount_profitability, WS.DISCOUNT_PROFITABILITY_SQL),
     "correction_impact": (E.correction_impact, ES.CORRECTION_IMPACT_SQL),
+    "mixed_date_repair": (E.mixed_date_repair, ES.MIXED_DATE_REPAIR_SQL),
+    "month_completeness": (E.month_completeness, ES.MONTH_COMPLETENESS_SQL),
+    "product_history": (E.product_history, ES.PRODUCT_HISTORY_SQL),
     "source_quality_scorecard": (D.source_quality_scorecard, ES.SOURCE_QUALITY_SCORECARD_SQL),
     "typed_warehouse_load": (J.typed_warehouse_load, WS.TYPED_WAREHOUSE_LOAD_SQL),
     "warehouse_upsert": (J.warehouse_upsert, ES.WAREHOUSE_UPSERT_SQL),
     "fan_out_repair": (J.fan_out_repair, WS.FAN_OUT_REPAIR_SQL),
 }
 
+# Jobs that write and publish whole tables before they return one.
+JOBS = {
+    "transform_job": (jobs.transform_job, ES.TRANSFORM_JOB_SQL),
+    "warehouse_load": (jobs.warehouse_load, ES.WAREHOUSE_LOAD_SQL),
+    "built_star_audit": (jobs.built_star_audit, ES.BUILT_STAR_AUDIT_SQL),
+}
+
 FOLDERS = ("sf0.01", "odd")
 
 
@@ -100,3 +111,9 @@ def test_matches_reference_sql(spark, folder, name):
     path, con = folder
     query, sql = CASES[name]
     assert_same(query(spark, path), con, sql)
+
+
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_job_matches_reference_sql(spark, sf0001, name):
+    query, sql = JOBS[name]
+    assert_same(query(spark, sf0001), duck(sf0001), sql)

@@ -39,3 +39,21 @@ def parse_int(c: Column | str) -> Column:
     """An int for an optionally signed digit string within int range, else null."""
     c = _col(c)
     return F.when(c.rlike(_INTEGER), c.try_cast("int"))
+
+
+def parse_month_first(c: Column | str) -> Column:
+    """As :func:`parse_day_first`, with the month in front of the day."""
+    return parse_day_first(c, "M/d/yyyy")
+
+
+def parse_year_first(c: Column | str) -> Column:
+    """Date of four, two and two digits, as ``2024-11-08``."""
+    c = _col(c)
+    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z") & ~c.startswith("0000"), F.try_to_date(c, "yyyy-MM-dd"))
+
+
+def parse_short_year(c: Column | str) -> Column:
+    """Date read day first with a year of two digits, in this century."""
+    c = _col(c)
+    long = F.regexp_replace(c, r"([0-9]{2})\z", "20$1")
+    return F.when(c.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}\z"), parse_day_first(long))

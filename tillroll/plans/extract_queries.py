@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import cleaning, corrections, diagnostics, reports
+from tillroll.operators import cleaning, corrections, diagnostics, history, reports
 from tillroll.operators.star import (
     ADDRESS,
     Star,
@@ -153,3 +153,18 @@ def extract_kpi_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 def correction_impact(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly revenue and profit by the first and by the last version of each order line."""
     return corrections.correction_impact(read_extract(spark, base_dir))
+
+
+def mixed_date_repair(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dates of every line, whichever of the known formats its feed uses."""
+    return history.mixed_date_repair(read_extract(spark, base_dir))
+
+
+def month_completeness(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How each month's revenue grows with the deliveries that arrive later."""
+    return history.month_completeness(read_extract(spark, base_dir))
+
+
+def product_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All versions of each product's name and categories."""
+    return history.product_history(read_extract(spark, base_dir))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from tillroll.plans.sql_parts import (
+    SPACE, cents, ratio, strip,
     DELIVERIES, cents_half_even, day_first, decimal, integer, label, margin, mean, missing, money, out, value,
 )
 from tillroll.plans.delivery_sql import TRANSFORM_INPUT_SQL, VALIDATION_GATE_SQL
@@ -276,3 +277,50 @@ FROM clean c
   JOIN all_location l ON l.city IS NOT DISTINCT FROM c.city AND l.state IS NOT DISTINCT FROM c.state
     AND l.postal_code IS NOT DISTINCT FROM c.postal_code
 WHERE stored IS NULL"""
+
+
+def _readings(c: str) -> str:
+    """The date in column ``c`` in each known format, as d1 to d4."""
+    short = f"CASE WHEN regexp_full_match({c}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{2}}') THEN regexp_replace({c}, '([0-9]{{2}})$', '20\\1') END"
+    return f"""[{day_first(c)}, {day_first(c).replace("%d/%m", "%m/%d")},
+  CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND {c} NOT LIKE '0000%' THEN CAST(try_strptime({c}, '%Y-%m-%d') AS DATE) END,
+  {day_first(short)}]"""
+
+
+MIXED_DATE_REPAIR_SQL = f"""
+WITH r AS (SELECT {_LINEAGE}, {value("order_date")} AS o, {value("ship_date")} AS s FROM order_extract),
+p AS (SELECT *, {_readings("o")} AS os, {_readings("s")} AS ss FROM r),
+f AS (SELECT {_LINEAGE}, i, os[i] AS od, ss[i] AS sd FROM p, range(1, 5) t(i)
+  WHERE (o IS NOT NULL OR s IS NOT NULL) AND (o IS NULL OR os[i] <= CAST(received_at AS DATE)) AND (s IS NULL OR ss[i] IS NOT NULL)
+  QUALIFY row_number() OVER (PARTITION BY {_LINEAGE} ORDER BY coalesce(abs(sd - od), 0), i) = 1)
+SELECT {_LINEAGE}, CASE WHEN i IS NULL THEN os[1] ELSE od END AS order_date, CASE WHEN i IS NULL THEN ss[1] ELSE sd END AS ship_date,
+  ['day first', 'month first', 'year first', 'short year'][i] AS date_format
+FROM p LEFT JOIN f USING (file_name, line_no, received_at)"""
+
+MONTH_COMPLETENESS_SQL = f"""
+WITH {_STAR}, dates AS ({MIXED_DATE_REPAIR_SQL}),
+d AS (SELECT CAST(date_trunc('month', dates.order_date) AS DATE) AS order_month, CAST(received_at AS DATE) AS received_on,
+    count(*) AS lines, sum(sales) AS s
+  FROM clean JOIN dates USING (file_name, line_no, received_at) WHERE dates.order_date IS NOT NULL GROUP BY ALL),
+w AS (SELECT *, sum(s) OVER (PARTITION BY order_month ORDER BY received_on) AS f, sum(s) OVER (PARTITION BY order_month) AS t FROM d)
+SELECT order_month, received_on, lines, {out("s")} AS revenue, {out("f")} AS revenue_so_far, {ratio(cents("f"), cents("t"), 100)} AS complete_pct
+FROM w"""
+
+
+def _spaced(x: str) -> str:
+    return f"regexp_replace({strip(x)}, '{SPACE}+', ' ', 'g')"
+
+
+PRODUCT_HISTORY_SQL = f"""
+WITH l AS (SELECT {_LINEAGE}, {value("product_id")} AS product_id, {_spaced(value("product_name"))} AS product_name,
+  {_spaced(label("category"))} AS category, {_spaced(label("sub_category"))} AS sub_category FROM order_extract),
+s AS (SELECT product_id, received_at,
+    {", ".join(f"last_value({c} IGNORE NULLS) OVER w AS {c}" for c in ("product_name", "category", "sub_category"))},
+    row_number() OVER (PARTITION BY product_id, received_at ORDER BY file_name DESC, line_no DESC) AS back
+  FROM l WHERE product_id IS NOT NULL
+  WINDOW w AS (PARTITION BY product_id ORDER BY received_at, file_name, line_no ROWS UNBOUNDED PRECEDING)),
+c AS (SELECT *, row(product_name, category, sub_category) AS v, lag(row(product_name, category, sub_category)) OVER w AS b,
+    row_number() OVER w AS n FROM s WHERE back = 1 WINDOW w AS (PARTITION BY product_id ORDER BY received_at))
+SELECT product_id, CAST(row_number() OVER w AS INTEGER) AS version, product_name, category, sub_category, received_at AS valid_from,
+  lead(received_at) OVER w AS valid_to
+FROM c WHERE n = 1 OR v IS DISTINCT FROM b WINDOW w AS (PARTITION BY product_id ORDER BY received_at)"""
