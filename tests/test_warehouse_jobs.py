@@ -1,16 +1,19 @@
 """Typed loading, appending and repairing a stored star, on a few made-up rows."""
 
 import dataclasses
+import datetime as dt
 import tempfile
+import uuid
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.stars import day, line, star
-from tillroll.operators import cleaning
+from tillroll.operators import cleaning, history
 from tillroll.plans import warehouse_jobs as jobs
 from tillroll.schema import FIELDS
-from tillroll.sinks import appended, catalog, warehouse
+from tillroll.sinks import appended, catalog, jdbc, warehouse
 
 
 @pytest.fixture()
@@ -123,3 +126,45 @@ def test_repair_keeps_one_location_per_line(spark, work):
     assert sorted(r.fact_id for r in spark.read.parquet(f"{work}/removed").collect()) == [1, 4]
     again = jobs.repair_fan_out(dataclasses.replace(stored, fact_orders=repaired), f"{work}/none", f"{work}/second")
     assert again.count() == 8 and spark.read.parquet(f"{work}/none").isEmpty()
+
+
+def test_offload_keeps_every_row_by_month(spark, work):
+    url = f"jdbc:derby:memory:offload_{uuid.uuid4().hex[:8]};create=true"
+    fact = [line(1, sales=0.1 + 0.2, mode=" Express "), line(2, date=2, sales=None), line(3, date=3), line(4, date=None), line(5, date=9), line(6, date=4)]
+    stored = star(spark, fact, dates=[day(1, 2024, 1, 31), day(2, 2024, 2, 1), day(3, None), day(4, 2024, 1, 2)])
+    for name, table in stored.tables().items():
+        jdbc.write_jdbc(table, url, name)
+    names, root = {name: name for name in stored.tables()}, f"{work}/files"
+    for _ in range(2):
+        jobs.offload(spark, url, root, names, parts=3)
+    copy = warehouse.read_published(spark, root)
+    assert sorted(copy.fact_orders.select(*stored.fact_orders.columns).collect()) == sorted(stored.fact_orders.collect())
+    months = {r.fact_id: r.order_month and str(r.order_month) for r in copy.fact_orders.collect()}
+    assert months == {1: "2024-01-01", 2: "2024-02-01", 3: None, 4: None, 5: None, 6: "2024-01-01"}
+    january = copy.fact_orders.filter("order_month = date'2024-01-01'")
+    assert len(january.inputFiles()) > 0 and january.select(F.input_file_name()).distinct().count() == 1
+    with pytest.raises(Exception):
+        jobs.offload(spark, url, root, {**names, "fact_orders": "missing"})
+    assert warehouse.read_published(spark, root).fact_orders.count() == 6
+
+
+def test_lines_over_time(spark):
+    """Made-up lines: dates in four formats, a late delivery, and a product that is renamed."""
+    def lines(*rows):
+        schema = "file_name string, line_no int, received_at timestamp, " + ", ".join(f"{f} string" for f in FIELDS)
+        return spark.createDataFrame([("a.csv", i, dt.datetime(2024, 11, d), *(v.get(f) for f in FIELDS)) for i, (d, v) in enumerate(rows)], schema)
+
+    dates = [("8/11/2024", "9/11/2024"), ("11/8/2024", "11/9/2024"), ("2024-11-08", None), ("8/11/24", "9/11/24"), ("3/4/2024", "5/4/2024"), ("12/10/2024", "x"), (None, "NA"), ("9/12/2024", None)]
+    got = history.mixed_date_repair(lines(*((20, {"order_date": o, "ship_date": s}) for o, s in dates))).orderBy("line_no").collect()
+    assert [(r.date_format, r.order_date and (r.order_date.month, r.order_date.day)) for r in got] == [
+        ("day first", (11, 8)), ("month first", (11, 8)), ("year first", (11, 8)), ("short year", (11, 8)), ("day first", (4, 3)),
+        (None, (10, 12)), (None, None), ("month first", (9, 12)),
+    ]
+    sold = lines(*((d, {"order_id": str(i), "order_date": "1/10/2024", "sales": s}) for i, (d, s) in enumerate([(2, "30"), (5, None), (9, "10"), (9, "60")])))
+    got = history.month_completeness(sold).orderBy("received_on").collect()
+    assert [(r.lines, r.revenue, r.revenue_so_far, r.complete_pct) for r in got] == [
+        (1, Decimal(30), Decimal(30), Decimal(30)), (1, None, Decimal(30), Decimal(30)), (2, Decimal(70), Decimal(100), Decimal(100))]
+    named = [(1, "Pen"), (2, " Pen\u00a0"), (3, None), (4, "Pen  Blue"), (4, "NA"), (5, "Pen")]
+    got = history.product_history(lines(*((d, {"product_id": "P1", "product_name": n, "category": "office"}) for d, n in named))).orderBy("version").collect()
+    assert [(r.version, r.product_name, r.category, r.valid_from.day, r.valid_to and r.valid_to.day) for r in got] == [
+        (1, "Pen", "Office", 1, 4), (2, "Pen Blue", "Office", 4, 5), (3, "Pen", "Office", 5, None)]
