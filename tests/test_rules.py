@@ -152,7 +152,10 @@ def test_numbers_and_dates_end_with_the_text(spark):
 
 
 def test_sums_are_rounded_once(spark):
-    from tillroll.operators.reports import _sum
+    from tillroll.operators.reports import _margin, _out, _sum
 
-    assert str(spark.range(100).select(F.lit(0.004).alias("sales")).agg(_sum("sales")).first()[0]) == "0.40"
+    small = spark.range(100).select(F.lit(0.004).alias("sales"), F.lit(0.00003).alias("profit"))
+    assert str(small.agg(_out(_sum("sales"))).first()[0]) == "0.40"
+    # A ratio is taken of the sums as they are: 0.003 of 0.4, not 0.00 of 0.40.
+    assert str(small.agg(_margin(_sum("profit"), _sum("sales"))).first()[0]) == "0.75"
     assert spark.range(2).select(F.lit(1e16).alias("sales")).agg(_sum("sales")).first()[0] == 2 * 10**16
