@@ -80,6 +80,7 @@ CASES = {
     "mixed_date_repair": (E.mixed_date_repair, ES.MIXED_DATE_REPAIR_SQL),
     "month_completeness": (E.month_completeness, ES.MONTH_COMPLETENESS_SQL),
     "product_history": (E.product_history, ES.PRODUCT_HISTORY_SQL),
+    "order_change_feed": (D.order_change_feed, ES.ORDER_CHANGE_FEED_SQL),
     "source_quality_scorecard": (D.source_quality_scorecard, ES.SOURCE_QUALITY_SCORECARD_SQL),
     "typed_warehouse_load": (J.typed_warehouse_load, WS.TYPED_WAREHOUSE_LOAD_SQL),
     "warehouse_upsert": (J.warehouse_upsert, ES.WAREHOUSE_UPSERT_SQL),

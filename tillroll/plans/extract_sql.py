@@ -226,6 +226,20 @@ SELECT order_year, order_month, count(*) AS pairs, count(*) FILTER (WHERE change
   {out("sum(p1)")} AS first_profit, {out("sum(p2)")} AS last_profit
 FROM b GROUP BY ALL"""
 
+_TRACKED = "customer_id, order_date, ship_date, ship_mode, sales, quantity, discount, profit"
+_FIRST_SENT = f"""(SELECT * FROM order_extract
+  QUALIFY received_at = min(received_at) OVER (PARTITION BY file_name, line_no, {", ".join(FIELDS)}))"""
+
+ORDER_CHANGE_FEED_SQL = f"""
+WITH lines AS ({_lines(_FIRST_SENT)}),
+v AS (SELECT *, row_number() OVER w = 1 OR ({_TRACKED}) IS DISTINCT FROM lag(row({_TRACKED})) OVER w AS changed
+  FROM lines WHERE order_id IS NOT NULL AND product_id IS NOT NULL
+  WINDOW w AS (PARTITION BY order_id, product_id ORDER BY received_at, file_name, line_no))
+SELECT order_id, product_id,
+  CAST(row_number() OVER (PARTITION BY order_id, product_id ORDER BY received_at, file_name, line_no) AS INTEGER) AS version,
+  file_name, line_no, received_at, {_TRACKED}
+FROM v WHERE changed"""
+
 SOURCE_QUALITY_SCORECARD_SQL = f"""
 WITH gate AS ({VALIDATION_GATE_SQL}), dropped AS ({DROPPED_DUPLICATE_LINES_SQL}), bad AS ({UNPARSEABLE_VALUES_SQL}),
 n AS (SELECT file_name, received_at, count(*) AS n FROM order_extract GROUP BY ALL),

@@ -10,7 +10,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import audits, reports, sales_analysis
+from tillroll.operators import audits, forecasting, reports, sales_analysis
 from tillroll.operators.reports import DashboardFilter
 from tillroll.sources.tables import read_warehouse, warehouse_names
 
@@ -141,3 +141,8 @@ def customer_retention(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def discount_profitability(spark: SparkSession, base_dir: str) -> DataFrame:
     return sales_analysis.discount_profitability(_wh(spark, base_dir))
+
+
+def sales_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly revenue per sub-category and region with its forecast, last year's and next year's."""
+    return forecasting.sales_forecast(_wh(spark, base_dir))

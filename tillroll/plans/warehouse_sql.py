@@ -258,3 +258,14 @@ SELECT fact_id, order_id, date_key, customer_key, product_key, location_key, shi
   CAST(days_to_ship AS TINYINT) AS days_to_ship
 FROM f SEMI JOIN d USING (date_key) SEMI JOIN c USING (customer_key) SEMI JOIN p USING (product_key)
   SEMI JOIN l USING (location_key)"""
+
+#: What a forecast is held against: its past year has revenue, its next year none yet.
+FORECAST_REVENUE_SQL = """
+WITH lines AS (SELECT sub_category, region, CAST(date_trunc('month', order_date) AS DATE) AS month, CAST(sales AS DECIMAL(28,6)) AS sales
+  FROM wh_fact_orders JOIN wh_dim_date USING (date_key) JOIN wh_dim_product USING (product_key) JOIN wh_dim_location USING (location_key)
+  WHERE order_date IS NOT NULL),
+months AS (SELECT CAST(m + to_months(CAST(k AS INTEGER)) AS DATE) AS month, k > 0 AS ahead FROM (SELECT max(month) AS m FROM lines), range(-11, 13) r(k)),
+series AS (SELECT DISTINCT sub_category, region FROM lines),
+sums AS (SELECT sub_category, region, month, sum(sales) AS sales FROM lines GROUP BY ALL)
+SELECT sub_category, region, month, CASE WHEN NOT ahead THEN CAST(coalesce(sales, 0) AS DECIMAL(18,2)) END AS revenue
+FROM series CROSS JOIN months LEFT JOIN sums USING (sub_category, region, month)"""
