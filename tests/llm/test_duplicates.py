@@ -1,4 +1,5 @@
 import hashlib
+import random
 import re
 
 from pyspark.sql import functions as F
@@ -31,11 +32,10 @@ def _brute_force(texts):
         w = re.findall(r"[^\x20\x09-\x0D]+", (t or "").translate(LOWER))
         sets.append({tuple(w[i : i + 5]) for i in range(len(w) - 4)} if len(w) >= 5 else {tuple(w)} - {()})
     component = list(range(len(sets)))
+    links = [(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets[:i]) if a and b and 100 * len(a & b) >= 75 * len(a | b)]
     for _ in sets:
-        for i, a in enumerate(sets):
-            for j, b in enumerate(sets[:i]):
-                if a and b and 100 * len(a & b) >= 75 * len(a | b):
-                    component[i] = component[j] = min(component[i], component[j])
+        for i, j in links:
+            component[i] = component[j] = min(component[i], component[j])
     return [(i, len(s), c, c == i) for i, (s, c) in enumerate(zip(sets, component, strict=True))]
 
 
@@ -46,6 +46,19 @@ def test_near_duplicates(docs, texts, empty, monkeypatch):
     assert near_dedup.near_duplicates(empty).count() == 0
 
 
+def test_many_loosely_similar_texts(spark):
+    """Made-up variants of one text: some lie within the limit of each other, some only near it."""
+    draw = random.Random(5)
+    base, texts = [f"w{i}" for i in range(120)], []
+    for i in range(240):
+        words = list(base)
+        for at in draw.sample(range(120), 1 + i % 7):
+            words[at] = f"x{draw.random()}"
+        texts.append(" ".join(words))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert sorted(tuple(r) for r in near_dedup.near_duplicates(docs).collect()) == _brute_force(texts)
+
+
 def test_components_of_a_chain(spark, tmp_path):
     edges = spark.range(1, 60).select(F.col("id").alias("a"), (F.col("id") - 1).alias("b")).unionByName(spark.sql("select 90L a, 80L b"))
     found = {r.node: r.component for r in components(edges, str(tmp_path)).collect()}

@@ -7,17 +7,19 @@ samples that differ, which tells candidates that cannot be similar enough from t
 their texts. The rest are compared on their full sets.
 
 A band may hold a large share of all documents. So every member is first compared with the smallest
-one only. Pairs between other members matter only where that left a band in several components;
-then the members outside its largest component are compared with all others, block by block.
+one only. Pairs between other members matter only where that left a band in several components. Then
+each member outside the largest one is compared with its nearest candidates in other components. Links
+found unite components, and turns with more candidates each follow until none is left out.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import components
@@ -33,8 +35,12 @@ BANDS, ROWS = 32, 4
 SKETCH_WORDS = 8
 #: Candidates whose estimated similarity is lower are not compared; far below what chance makes of 0.75.
 LEAST_ESTIMATE = 0.45
-#: Members of a band that are compared with each other at a time.
-BLOCK_MEMBERS = 1000
+#: Members of a band whose sketches are compared with each other at a time.
+BLOCK_MEMBERS = 4000
+#: Candidates that a member first gets from a band, and how many times more in each later turn.
+NEAREST, WIDER = 2, 8
+#: Shingles of the texts that are compared in one bucket, about.
+BUCKET_SHINGLES = 1 << 19
 
 _DRAWN = np.random.default_rng(11)
 _FACTORS = _DRAWN.integers(1 << 31, size=BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -105,31 +111,57 @@ def _sketches(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, f"id {kind}, n_shingles bigint, low bigint, high bigint, bands array<bigint>, bits array<bigint>")
 
 
-def _sets(docs: DataFrame) -> DataFrame:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+def _linked(percent: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Compare the pairs of a bucket on the full sets of its texts, each made once."""
+
+    def run(texts: pa.Table, pairs: pa.Table) -> pa.Table:
+        sets = []
+        for batch in texts.to_batches():
             for part in slices(batch["text"], 1 << 20):
-                sets = pa.array([s.view(np.int64) for s in shingle_sets(split_words(batch["text"][part], lower=True))], pa.list_(pa.int64()))
-                yield pa.RecordBatch.from_arrays([batch["id"][part], sets], ["id", "shingles"])
+                sets.extend(shingle_sets(split_words(batch["text"][part], lower=True)))
+        # An id may stand for several texts; each of them counts.
+        places = pd.DataFrame({"id": texts["id"].to_pandas(), "place": np.arange(len(sets))})
+        found = pairs.select(["a", "b"]).to_pandas()
+        for c in "ab":
+            found = found.merge(places.rename(columns={"id": c, "place": f"in_{c}"}), on=c)
+        similar = np.zeros(len(found), bool)
+        for i, (x, y) in enumerate(zip(found["in_a"], found["in_b"], strict=True)):
+            one, other = sets[x], sets[y]
+            both = len(np.intersect1d(one, other, assume_unique=True))
+            similar[i] = 100 * both >= percent * (len(one) + len(other) - both)
+        linked = found.loc[similar, ["a", "b"]]
+        return pa.table({c: pa.array(linked[c], pairs.schema.field(c).type) for c in "ab"})
+
+    return run
+
+
+def _confirmed(pairs: DataFrame, sizes: DataFrame, docs: DataFrame, folder: str, percent: int) -> tuple[DataFrame, DataFrame]:
+    """The distinct pairs (``a``, ``b``), and those of them whose full sets are similar enough.
+
+    Pairs are dealt to buckets by their first member, and by both where that one is in very many. So a
+    text is sent once to each of a few buckets, however many pairs it is in.
+    """
+    pairs = stage(pairs.distinct(), f"{folder}/pairs")
+    weighed = pairs.join(sizes.select(F.col("node").alias("b"), "n_shingles"), "b")
+    loads = stage(weighed.groupBy("a").agg(F.sum("n_shingles").alias("load")), f"{folder}/loads")
+    total = loads.agg(F.sum("load")).first()[0]
+    if total is None:
+        return pairs, pairs
+    share = F.pmod(F.xxhash64("b"), F.ceil(F.col("load") / BUCKET_SHINGLES))
+    bucket = F.pmod(F.xxhash64("a", share), F.lit(total // BUCKET_SHINGLES + 1))
+    dealt = stage(pairs.join(loads, "a").select(bucket.alias("bucket"), "a", "b"), f"{folder}/dealt")
+    one, other = (dealt.select(F.col("bucket").alias("place"), F.col(c).alias("id")) for c in "ab")
+    texts = docs.join(one.unionByName(other).distinct(), "id").select("place", "id", "text")
+    kind = docs.schema["id"].dataType.simpleString()
+    found = texts.groupBy("place").cogroup(dealt.groupBy("bucket")).applyInArrow(_linked(percent), f"a {kind}, b {kind}")
+    return pairs, stage(found.distinct(), f"{folder}/links")
 
-    return docs.mapInArrow(run, f"id {docs.schema['id'].dataType.simpleString()}, shingles array<bigint>")
 
+def _remaining_pairs(members: DataFrame, most_bits: int, nearest: int) -> DataFrame:
+    """Candidate pairs between the components that share a band; ``members``: band, node, bits, component.
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, folder: str, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose full sets are similar enough."""
-    pairs = stage(pairs.distinct(), f"{folder}/pairs")
-    if pairs.isEmpty():
-        return pairs
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("_id")).distinct()
-    sets = stage(_sets(docs.join(ids, docs["id"] == ids["_id"], "left_semi")), f"{folder}/sets")
-    one, other = (sets.select(F.col("id").alias(c), F.col("shingles").alias(f"in_{c}")) for c in "ab")
-    both = F.size(F.array_intersect("in_a", "in_b"))
-    joined = pairs.join(one, "a").join(other, "b").select("a", "b", both.alias("both"), (F.size("in_a") + F.size("in_b")).alias("all"))
-    return stage(joined.filter(100 * F.col("both") >= percent * (F.col("all") - F.col("both"))).select("a", "b"), f"{folder}/links")
-
-
-def _remaining_pairs(members: DataFrame, most_bits: int) -> DataFrame:
-    """Candidate pairs between the components that share a band; ``members``: band, node, bits, component."""
+    A member gets its ``nearest`` candidates of each block; ``more`` tells whether it has others.
+    """
     sizes = members.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n"))
     split = sizes.groupBy("band").agg(
         F.count(F.lit(1)).alias("parts"), F.sum("n").alias("members"), F.max_by("component", F.struct("n", "component")).alias("largest")
@@ -143,21 +175,30 @@ def _remaining_pairs(members: DataFrame, most_bits: int) -> DataFrame:
 
     def compare(table: pa.Table) -> pa.Table:
         seeks = table["seeks"].to_numpy()
-        bits = table["bits"].combine_chunks().flatten().to_numpy().reshape(-1, SKETCH_WORDS)
+        # Unsigned, as NumPy counts the bits of a negative number's absolute value.
+        bits = table["bits"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, SKETCH_WORDS)
         component = table["component"].combine_chunks().dictionary_encode().indices.to_numpy()
+        nodes = table["node"].combine_chunks()
+        # Of equally near candidates the same ones are taken in every band.
+        order = pd.util.hash_array(nodes.to_numpy(zero_copy_only=False), categorize=False) >> np.uint64(16)
         mine, others = np.flatnonzero(seeks), np.flatnonzero(~seeks)
-        a, b = [], []
+        a, b, more = [], [], []
         for i in mine:
-            near = np.bitwise_count(bits[others] ^ bits[i]).sum(axis=1) <= most_bits
-            found = others[near & (component[others] != component[i])]
-            a.append(np.full(len(found), i))
-            b.append(found)
-        nodes = table["node"].combine_chunks()
-        return pa.table({c: nodes.take(pa.array(np.concatenate(x) if x else [], pa.int64())) for c, x in (("a", a), ("b", b))})
+            differ = np.bitwise_count(bits[others] ^ bits[i]).sum(axis=1, dtype=np.uint64)
+            chosen = np.flatnonzero((differ <= most_bits) & (component[others] != component[i]))
+            left = len(chosen) > nearest
+            if left:
+                rank = (differ[chosen] << np.uint64(48)) + order[others[chosen]]
+                chosen = chosen[np.argpartition(rank, nearest - 1)[:nearest]]
+            a.append(np.full(len(chosen), i))
+            b.append(others[chosen])
+            more.append(np.full(len(chosen), left))
+        pairs = {c: nodes.take(pa.array(np.concatenate(x) if x else [], pa.int64())) for c, x in (("a", a), ("b", b))}
+        return pa.table(pairs | {"more": pa.array(np.concatenate(more) if more else [], pa.bool_())})
 
     kind = members.schema["node"].dataType.simpleString()
-    found = seeking.unionByName(rest).groupBy("band", "i", "j").applyInArrow(compare, f"a {kind}, b {kind}")
-    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    found = seeking.unionByName(rest).groupBy("band", "i", "j").applyInArrow(compare, f"a {kind}, b {kind}, more boolean")
+    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "more")
 
 
 def near_duplicates(
@@ -185,15 +226,21 @@ def near_duplicates(
     firsts = bands.select("a").distinct().join(classes.select(F.col("node").alias("a"), F.col("bits").alias("first")), "a")
     pairs = bands.filter("a <> node").select("a", F.col("node").alias("b"), "bits").distinct().join(firsts, "a")
     differ = F.aggregate(F.zip_with("bits", "first", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
-    links = _confirmed(pairs.filter(differ <= most_bits).select("a", "b"), rows, f"{folder}/first", percent)
+    tried, links = _confirmed(pairs.filter(differ <= most_bits).select("a", "b"), classes, rows, f"{folder}/first", percent)
 
     # Equal sets are linked; so are equal ids with different texts, being one document.
     equal = filled.join(classes.select(*key, "node"), key).filter("id <> node").select(F.col("id").alias("a"), F.col("node").alias("b"))
-    parts = components(links.unionByName(equal), f"{folder}/components-1")
-    members = bands.join(parts, "node", "left").select("band", "node", "bits", F.coalesce("component", "node").alias("component"))
-    more = _confirmed(_remaining_pairs(members, most_bits), rows, f"{folder}/second", percent)
-    if not more.isEmpty():
-        parts = components(links.unionByName(equal).unionByName(more), f"{folder}/components-2")
+    parts = components(links.unionByName(equal), f"{folder}/components")
+    nearest, left = NEAREST, True
+    while left:
+        turn = f"{folder}/nearest-{nearest}"
+        members = bands.join(parts, "node", "left").select("band", "node", "bits", F.coalesce("component", "node").alias("component"))
+        near = stage(_remaining_pairs(members, most_bits, nearest), f"{turn}/candidates")
+        left = not near.filter("more").isEmpty()
+        pairs, links = _confirmed(near.select("a", "b").distinct().join(tried, ["a", "b"], "left_anti"), classes, rows, turn, percent)
+        if not links.isEmpty():
+            parts = components(parts.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(links), f"{turn}/components")
+        tried, nearest = tried.unionByName(pairs), nearest * WIDER
     found = known.join(parts, known["id"] == parts["node"], "left")
     component = F.coalesce("component", "id")
     return found.select(
