@@ -9,11 +9,12 @@ their texts. The rest are compared on their full sets.
 A band may hold a large share of all documents. So every member is first compared with the smallest
 one only. Pairs between other members matter only where that left a band in several components. Then
 each member outside the largest one is compared with its nearest candidates in other components. Links
-found unite components, and turns with more candidates each follow until none is left out.
+found unite components, and turns with more candidates follow until none is left out.
 """
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -34,11 +35,13 @@ BANDS, ROWS = 32, 4
 #: 64-bit words of a bitmap.
 SKETCH_WORDS = 8
 #: Candidates whose estimated similarity is lower are not compared; far below what chance makes of 0.75.
-LEAST_ESTIMATE = 0.45
+LEAST_ESTIMATE = 0.55
 #: Members of a band whose sketches are compared with each other at a time.
 BLOCK_MEMBERS = 4000
 #: Candidates that a member first gets from a band, and how many times more in each later turn.
 NEAREST, WIDER = 2, 8
+#: Share of compared pairs that must be links for such a turn to follow; otherwise all candidates do.
+FRUITFUL = 0.01
 #: Shingles of the texts that are compared in one bucket, about.
 BUCKET_SHINGLES = 1 << 19
 
@@ -231,16 +234,17 @@ def near_duplicates(
     # Equal sets are linked; so are equal ids with different texts, being one document.
     equal = filled.join(classes.select(*key, "node"), key).filter("id <> node").select(F.col("id").alias("a"), F.col("node").alias("b"))
     parts = components(links.unionByName(equal), f"{folder}/components")
-    nearest, left = NEAREST, True
+    nearest, left = NEAREST, True  # the last turn leaves no candidate out
     while left:
         turn = f"{folder}/nearest-{nearest}"
         members = bands.join(parts, "node", "left").select("band", "node", "bits", F.coalesce("component", "node").alias("component"))
         near = stage(_remaining_pairs(members, most_bits, nearest), f"{turn}/candidates")
         left = not near.filter("more").isEmpty()
         pairs, links = _confirmed(near.select("a", "b").distinct().join(tried, ["a", "b"], "left_anti"), classes, rows, turn, percent)
-        if not links.isEmpty():
+        united = links.count()
+        if united:
             parts = components(parts.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(links), f"{turn}/components")
-        tried, nearest = tried.unionByName(pairs), nearest * WIDER
+        tried, nearest = tried.unionByName(pairs), nearest * WIDER if united > FRUITFUL * pairs.count() else sys.maxsize
     found = known.join(parts, known["id"] == parts["node"], "left")
     component = F.coalesce("component", "id")
     return found.select(
