@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import half_away_ratio, round_cents_half_even, to_money
 from tillroll.functions.parse import parse_day_first, parse_decimal, parse_int
 from tillroll.functions.text import is_missing, normalize_name, standardize_label, strip_space
-from tillroll.operators.cleaning import profit_margin
+from tillroll.operators.cleaning import dedup_raw, profit_margin
 
 
 def one_column(spark, values, kind="string"):
@@ -159,3 +159,12 @@ def test_sums_are_rounded_once(spark):
     # A ratio is taken of the sums as they are: 0.003 of 0.4, not 0.00 of 0.40.
     assert str(small.agg(_margin(_sum("profit"), _sum("sales"))).first()[0]) == "0.75"
     assert spark.range(2).select(F.lit(1e16).alias("sales")).agg(_sum("sales")).first()[0] == 2 * 10**16
+
+
+def test_missing_keys_are_one_pair(spark):
+    noon = dt.datetime(2024, 1, 1, 12)
+    rows = [("a.csv", 1, noon, "N/A", "P1", "1"), ("a.csv", 2, noon, None, "P1", "2"), ("a.csv", 3, noon, "O1", "P1", "3")]
+    lines = spark.createDataFrame(rows, "file_name string, line_no int, received_at timestamp, order_id string, product_id string, sales string")
+    kept = dedup_raw(lines)
+    assert kept.columns == lines.columns
+    assert sorted((r.line_no, r.order_id) for r in kept.collect()) == [(1, None), (3, "O1")]
