@@ -102,3 +102,13 @@ def test_classifiers_part_the_classes(spark, docs, empty):
         rows = scores.collect()
         assert len(rows) == docs.count() and all(0 <= r.p <= 1 for r in rows) and scores.columns == [*docs.columns, "p"]
     assert quality.quality_scores(empty, labels, F.lit(True)).count() == 0
+
+
+def test_blocks_exchange_each_run_once(spark, tmp_path, monkeypatch):
+    # Made-up words; all texts are one block, so each pair needs one place in the lists sent back.
+    monkeypatch.setattr(language_model, "run_dir", lambda spark, job: str(tmp_path))
+    docs = spark.createDataFrame([(i, "red green blue " * 20) for i in range(50)], "doc_id long, text string")
+    language_model.score_texts(docs, F.lit(True)).collect()
+    found = spark.read.parquet(str(tmp_path / "found")).filter("length = 2")
+    # "red green", "green blue", "blue red", the start and the end of a text
+    assert found.select(F.sum(F.size("key"))).first()[0] == 5 and found.count() <= 5

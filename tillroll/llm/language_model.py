@@ -7,18 +7,21 @@ words that a state does not list get their probability from the suffix state, sc
 state's distribution sums to one. All words that training never saw are one event, whose
 probability is estimated from the words seen once and twice.
 
-The tree grows with the corpus and stays distributed. Texts are dealt into blocks. Each block asks
-for the counts of its distinct words and runs of words, and is scored with the answer. A run of three
-or more words is counted only if both shorter runs in it are frequent, as it cannot be so otherwise.
+The tree grows with the corpus and stays distributed. Texts are dealt into blocks. Each block sends
+its distinct words and runs of words to the buckets of their hashes, where they are counted, and gets
+back those that are known; it is scored with them. Blocks and buckets exchange whole lists of hashes,
+which take far less room than a row for each. A run of three or more words is counted only if both
+shorter runs in it are frequent, as it cannot be so otherwise.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +30,11 @@ from tillroll.session import run_dir
 from tillroll.sinks.staging import stage
 
 #: Bytes of text in a block.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 16 << 20
+#: Bytes of text in which runs are looked for at a time.
+SLICE_BYTES = 2 << 20
+#: Runs are counted in so many buckets, or in as many as there are blocks.
+BUCKETS = 256
 #: Words before a word that may form its context.
 DEPTH = 2
 #: A state lists a next word if the two occur together so often.
@@ -50,12 +57,12 @@ def _before(values: np.ndarray, first: object) -> np.ndarray:
     return np.concatenate([np.array([first], values.dtype), values[:-1]])
 
 
-def _follow(context: np.ndarray, token: np.ndarray) -> np.ndarray:
-    """The key of a context and the token after it."""
+def _follow(context: np.ndarray, suffix: np.ndarray) -> np.ndarray:
+    """The key of a run, from those of the run without its last token and of the run without its first."""
     x = context.view(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return ((x ^ (x >> np.uint64(31))) + token.view(np.uint64)).view(np.int64)
+    return ((x ^ (x >> np.uint64(31))) + suffix.view(np.uint64)).view(np.int64)
 
 
 def _runs(words: Words, length: int) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray]:
@@ -70,66 +77,165 @@ def _runs(words: Words, length: int) -> tuple[list[np.ndarray], list[np.ndarray]
     tokens[~is_end] = hash_words(words.vocabulary)[words.codes]
     keys, whole = [tokens], [np.ones(len(tokens), bool)]
     for n in range(2, length + 1):
-        keys.append(_follow(_before(keys[-1], _END), tokens))
+        keys.append(_follow(_before(keys[-1], _END), keys[-1]))
         whole.append(whole[0] if n == 2 else _before(whole[-1] & ~is_end, False))
     return keys, whole, is_end
 
 
 def _learned(chunk: pa.RecordBatch, part: slice, words: Words) -> np.ndarray:
     """For each token, 1 if its text is learned from."""
-    return np.repeat(chunk["learned"][part].to_numpy(zero_copy_only=False).astype(np.int64), np.diff(words.bounds) + 1)
+    return np.repeat(chunk["learned"][part].to_numpy(zero_copy_only=False).astype(np.int8), np.diff(words.bounds) + 1)
 
 
-def _ask(table: pa.Table) -> pa.Table:
+def _sum(found: list[pa.Table], by: list[str]) -> pa.Table:
+    """The tables as one, with ``n`` summed for equal ``by``."""
+    return pa.concat_tables(found).group_by(by, use_threads=False).aggregate([("n", "sum")]).rename_columns([*by, "n"])
+
+
+def _done(tables: list[pa.Table]) -> pa.Table:
+    """The tables as one; memory that is free by now goes back to the system, as the next group may be another worker's."""
+    pa.default_memory_pool().release_unused()
+    return pa.concat_tables(tables)
+
+
+def _lists(group: np.ndarray, columns: dict[str, pa.Array]) -> tuple[np.ndarray, dict[str, pa.Array]]:
+    """The distinct groups in order, and the values of each column as one list per group."""
+    # Narrow numbers are sorted by radix.
+    order = np.argsort(group.astype(np.min_scalar_type(int(group.max(initial=0)))), kind="stable")
+    groups, starts = np.unique(group[order], return_index=True)
+    offsets = pa.array(np.append(starts, len(order)), pa.int32())
+    return groups, {name: pa.ListArray.from_arrays(offsets, values.take(pa.array(order))) for name, values in columns.items()}
+
+
+def _flat(table: pa.Table | pa.RecordBatch, name: str) -> np.ndarray:
+    """The values of all lists of a column one after the other."""
+    return pc.list_flatten(table[name]).to_numpy(**({} if isinstance(table, pa.Table) else {"zero_copy_only": False}))
+
+
+def _send(block: int, length: int, runs: pa.Table, buckets: int) -> pa.Table:
+    """A row for each bucket with its share of a block's runs, which have their ``key`` or what it is made from."""
+    keys = runs["key"].to_numpy() if "key" in runs.column_names else _follow(runs["context"].to_numpy(), runs["suffix"].to_numpy())
+    where, lists = _lists(keys % buckets, {c: runs[c].combine_chunks() for c in runs.column_names})
+    none = pa.nulls(len(where), pa.list_(pa.int64()))
+    return pa.table({
+        "bucket": where, "length": np.full(len(where), length, np.int32), "block": np.full(len(where), block, np.int64),
+        **{c: lists.get(c, none) for c in ("key", "n", "context", "suffix")},
+    })
+
+
+_SENT = "bucket bigint, length int, block bigint, key array<bigint>, n array<bigint>, context array<bigint>, suffix array<bigint>"
+
+
+def _ask(buckets: int) -> Callable[[pa.Table], pa.Table]:
     """The distinct words and pairs of a block, and how often its learned texts hold them."""
-    found = []
-    for chunk in table.to_batches():
-        for part in slices(chunk["text"]):
-            words = split_words(chunk["text"][part], lower=True)
-            learned = _learned(chunk, part, words)
-            for length, keys in enumerate(_runs(words, 2)[0], 1):
-                own = pa.table({"key": keys, "n": learned}).group_by("key", use_threads=False).aggregate([("n", "sum")])
-                found.append(pa.table({"length": np.full(len(own), length, np.int32), "key": own["key"], "n": own["n_sum"]}))
-    own = pa.concat_tables(found).group_by(["length", "key"], use_threads=False).aggregate([("n", "sum")])
-    block = np.full(len(own), table["block"][0].as_py(), np.int64)
-    return pa.table({"block": block, "length": own["length"], "key": own["key"], "n": own["n_sum"]})
-
-
-def _extend(length: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """Runs of ``length`` tokens whose two shorter runs are frequent, with the keys of both.
-
-    The frequent pairs come with them, each from the one block that is its home.
+
+    def run(table: pa.Table) -> pa.Table:
+        found = {1: [], 2: []}
+        for chunk in table.to_batches():
+            for part in slices(chunk["text"], SLICE_BYTES):
+                words = split_words(chunk["text"][part], lower=True)
+                learned = _learned(chunk, part, words)
+                single, pairs = _runs(words, 2)[0]
+                found[1].append(_sum([pa.table({"key": single, "n": learned})], ["key"]))
+                found[2].append(pa.table({"key": pairs, "n": learned}))  # few repeat in a slice
+        block = table["block"][0].as_py()
+        return _done([_send(block, length, _sum(found.pop(length), ["key"]), buckets) for length in (1, 2)])
+
+    return run
+
+
+def _count(least: int) -> Callable[[pa.Table], pa.Table]:
+    """For each block, which of its runs in a bucket are known, and how often all blocks together hold them.
+
+    Known are words that were learned from and longer runs with ``least`` occurrences. One of the blocks
+    that hold a run is its ``home``; context and suffix are null elsewhere.
+    """
+
+    def run(table: pa.Table) -> pa.Table:
+        out = []
+        for length in pc.unique(table["length"]).to_pylist():
+            part = table.filter(pc.equal(table["length"], length))
+            made = part["key"].null_count == len(part)
+            keys = _follow(_flat(part, "context"), _flat(part, "suffix")) if made else _flat(part, "key")
+            order = np.argsort(keys)
+            keys = keys[order]
+            home = np.append(True, keys[1:] != keys[:-1])
+            starts = np.flatnonzero(home)
+            times = np.repeat(np.add.reduceat(_flat(part, "n")[order], starts), np.diff(np.append(starts, len(keys))))
+            kept = np.flatnonzero(times >= (1 if length == 1 else least))
+            block = np.repeat(part["block"].to_numpy(), pc.list_value_length(part["n"]).to_numpy())[order][kept]
+            columns = {"key": pa.array(keys[kept]), "n": pa.array(times[kept]), "home": pa.array(home[kept])}
+            if made:
+                columns |= {c: pa.array(_flat(part, c)[order][kept], mask=~home[kept]) for c in ("context", "suffix")}
+            blocks, lists = _lists(block, columns)
+            none = pa.nulls(len(blocks), pa.list_(pa.int64()))
+            out.append(pa.table({
+                "bucket": np.full(len(blocks), table["bucket"][0].as_py()), "length": np.full(len(blocks), length, np.int32), "block": blocks,
+                **{c: lists.get(c, none) for c in ("key", "n", "context", "suffix")}, "home": lists["home"],
+            }))
+        return _done(out)
+
+    return run
+
+
+def _known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each known run once, from its home."""
+    for batch in batches:
+        home = pc.list_flatten(batch["home"])
+        length = np.repeat(batch["length"].to_numpy(), pc.list_value_length(batch["key"]).to_numpy())
+        none = pa.nulls(len(home), pa.int64())
+        columns = [pc.list_flatten(batch[c]) for c in ("key", "n", "context", "suffix")]
+        columns = [c if len(c) else none for c in columns]
+        yield pa.RecordBatch.from_arrays([pa.array(length), *columns], ["length", "key", "n", "context", "suffix"]).filter(home)
+
+
+def _extend(length: int, buckets: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Runs of ``length`` tokens whose two shorter runs are frequent, named by the keys of both.
+
+    The frequent pairs come with them, each from its home.
     """
 
     def run(table: pa.Table, frequent: pa.Table) -> pa.Table:
-        order = np.argsort(frequent["key"].to_numpy())
-        known, home = (frequent[c].to_numpy()[order] for c in ("key", "home"))
-        found = []
+        known = _flat(frequent, "key")
+        order = np.argsort(known)
+        known, times, home = known[order], _flat(frequent, "n")[order], _flat(frequent, "home")[order].astype(bool)
+        found, names = {2: [], length: []}, ["context", "suffix"]
         for chunk in table.to_batches():
-            block = chunk["block"][0].as_py()
-            for part in slices(chunk["text"]):
+            for part in slices(chunk["text"], SLICE_BYTES):
                 words = split_words(chunk["text"][part], lower=True)
                 learned = _learned(chunk, part, words)
                 keys, whole, _ = _runs(words, length)
                 at, seen = _find(known, keys[length - 2])
                 seen &= whole[length - 2]
-                chosen = [(length, np.flatnonzero(seen & _before(seen, False) & whole[length - 1]))]
+                chosen = [(length, np.flatnonzero(seen & _before(seen, False) & whole[length - 1]), learned)]
                 if length == 3 and len(known):
-                    chosen.append((2, np.flatnonzero(seen & (home[at] == block))))
-                for n, used in chosen:
-                    found.append(pa.table({
-                        "length": np.full(len(used), n, np.int32), "key": keys[n - 1][used], "n": learned[used],
-                        "context": _before(keys[n - 2], _END)[used], "suffix": keys[n - 2][used],
+                    # Their number is known: it is sent once.
+                    first = np.flatnonzero(seen & home[at])
+                    first = first[np.unique(at[first], return_index=True)[1]]
+                    home[at[first]] = False
+                    chosen.append((2, first, times[at]))
+                for n, used, count in chosen:
+                    found[n].append(pa.table({
+                        "context": _before(keys[n - 2], _END)[used], "suffix": keys[n - 2][used], "n": count[used],
                     }))
-        names = ["length", "key", "context", "suffix", "n"]
-        if not found:
-            return pa.table({c: pa.array([], pa.int32() if c == "length" else pa.int64()) for c in ["block", *names]})
-        own = pa.concat_tables(found).group_by(names[:4], use_threads=False).aggregate([("n", "sum")]).rename_columns(names)
-        return own.add_column(0, "block", pa.array(np.full(len(own), table["block"][0].as_py(), np.int64)))
+        block = table["block"][0].as_py() if len(table) else 0
+        empty = _send(block, length, pa.table({c: pa.array([], pa.int64()) for c in [*names, "n"]}), buckets)
+        return _done([empty, *(_send(block, n, _sum(found.pop(n), names), buckets) for n in (2, length) if found.get(n))])
 
     return run
 
 
+def _weigh(asked: pa.Table, states: pa.Table) -> pa.Table:
+    """The states among the runs of each block in a bucket, with their weights."""
+    order = np.argsort(states["key"].to_numpy())
+    known, weights = (states[c].to_numpy()[order] for c in ("key", "weight"))
+    keys = _flat(asked, "key")
+    at, seen = _find(known, keys)
+    block = np.repeat(asked["block"].to_numpy(), pc.list_value_length(asked["key"]).to_numpy())
+    blocks, lists = _lists(block[seen], {"key": pa.array(keys[seen]), "weight": pa.array(weights[at[seen]], pa.float64())})
+    return pa.table({"block": pa.array(blocks, pa.int64()), **lists})
+
+
 def _grow(grams: DataFrame, counts: DataFrame, before: DataFrame, total: int) -> tuple[DataFrame, DataFrame]:
     """Keep the contexts whose next words diverge from those of their suffix.
 
@@ -174,42 +280,45 @@ def score_texts(
     blocks = size // block_bytes + 1
     dealt = rows.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks)))
 
-    asks = "block bigint, length int, key bigint, n bigint"
-    asked = stage(dealt.groupBy("block").applyInArrow(_ask, asks), f"{folder}/asked")
-    known = asked.filter("n > 0").groupBy("length", "key").agg(F.sum("n").alias("n"), F.min("block").alias("home"))
-    known = stage(known.filter((F.col("length") == 1) | (F.col("n") >= least_count)), f"{folder}/known")
+    buckets = max(BUCKETS, blocks)
+    counted = f"{_SENT}, home array<boolean>"
+    known_runs = "length int, key bigint, n bigint, context bigint, suffix bigint"
+    asked = dealt.groupBy("block").applyInArrow(_ask(buckets), _SENT)
+    found = stage(asked.groupBy("bucket").applyInArrow(_count(least_count), counted), f"{folder}/found")
+    known = stage(found.mapInArrow(_known, known_runs), f"{folder}/known")
     single = known.filter("length = 1")
     total, distinct, once, twice = single.agg(
         F.coalesce(F.sum("n"), F.lit(0)), F.count("n"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)
     ).first()
     discount = once / (once + 2 * twice) if once and twice else 0.5
 
-    wanted, counts = asked.select("block", "length", "key"), known.select("length", "key", "n")
-    frequent, grams = known.filter("length = 2"), {}
+    counts, frequent, grams = known.select("length", "key", "n"), found.filter("length = 2"), {}
     for length in range(3, max(depth, 2) + 2):
-        answers = wanted.filter(F.col("length") == length - 1).join(frequent.select("key", "home"), "key").select("block", "key", "home")
-        longer = dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
-            _extend(length), "block bigint, length int, key bigint, context bigint, suffix bigint, n bigint"
-        )
-        longer = stage(longer, f"{folder}/runs-{length}")
-        if length == 3:
-            grams[2] = longer.filter("length = 2").select("key", "context", "suffix").join(frequent.select("key", "n"), "key")
-        longer = longer.filter(F.col("length") == length)
-        frequent = longer.groupBy("key", "context", "suffix").agg(F.sum("n").alias("n"), F.min("block").alias("home"))
-        frequent = grams[length] = stage(frequent.filter(F.col("n") >= least_count), f"{folder}/frequent-{length}")
-        wanted = wanted.unionByName(longer.select("block", "length", "key"))
-        counts = counts.unionByName(frequent.select(F.lit(length).alias("length"), "key", "n"))
+        longer = dealt.groupBy("block").cogroup(frequent.select("block", "key", "n", "home").groupBy("block"))
+        longer = longer.applyInArrow(_extend(length, buckets), _SENT)
+        longer = stage(longer.groupBy("bucket").applyInArrow(_count(least_count), counted), f"{folder}/found-{length}")
+        runs = stage(longer.mapInArrow(_known, known_runs), f"{folder}/known-{length}")
+        for n in {2, length} if length == 3 else {length}:
+            grams[n] = runs.filter(F.col("length") == n).drop("length")
+        frequent = longer.filter(F.col("length") == length)
+        found = found.unionByName(frequent)
+        counts = counts.unionByName(runs.filter(F.col("length") == length).select("length", "key", "n"))
 
     chances, states = single.select("key", ((F.col("n") - discount) / max(total, 1)).alias("p")), []
     for length in range(2, max(depth, 1) + 2):
         kept, chances = _grow(grams[length], counts.filter(F.col("length") == length - 1), chances, max(total, 2))
         chances = stage(chances, f"{folder}/chances-{length}")
-        states.append(kept.select(F.lit(length - 1).alias("length"), F.col("context").alias("key"), "weight"))
-    entries = stage(counts.join(reduce(DataFrame.unionByName, states), ["length", "key"], "left"), f"{folder}/tree")
+        states.append(kept.select(F.pmod("context", F.lit(buckets)).alias("bucket"), F.col("context").alias("key"), "weight"))
+    states = reduce(DataFrame.unionByName, states)
+    weights = found.filter(F.col("length") <= depth).select("bucket", "block", "key").groupBy("bucket").cogroup(states.groupBy("bucket"))
+    weights = stage(weights.applyInArrow(_weigh, "block bigint, key array<bigint>, weight array<double>"), f"{folder}/weights")
 
     def score(table: pa.Table, tree: pa.Table) -> pa.Table:
-        order = np.argsort(tree["key"].to_numpy())
-        known, times, weights = (tree[c].to_numpy()[order] for c in ("key", "n", "weight"))
+        runs, states = tree.filter(pc.is_valid(tree["n"])), tree.filter(pc.is_valid(tree["weight"]))
+        order = np.argsort(_flat(runs, "key"))
+        known, times = (_flat(runs, c)[order] for c in ("key", "n"))
+        weights = np.full(len(known), np.nan)
+        weights[_find(known, _flat(states, "key"))[0]] = _flat(states, "weight")
 
         def look_up(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             """How often each run occurs, and its weight if it is a state (else not a number)."""
@@ -220,7 +329,7 @@ def score_texts(
 
         out = []
         for chunk in table.to_batches():
-            for part in slices(chunk["text"]):
+            for part in slices(chunk["text"], SLICE_BYTES):
                 words = split_words(chunk["text"][part], lower=True)
                 keys, whole, is_end = _runs(words, depth + 1)
                 place = np.full(len(is_end), len(words.vocabulary))
@@ -244,9 +353,9 @@ def score_texts(
                     "id": chunk["id"][part], "learned": chunk["learned"][part], "n_tokens": np.diff(words.bounds) + 1,
                     "n_known": sums[0], "train_tokens": np.full(len(starts), total), "base_score": sums[1], "score": sums[2],
                 }))
-        return pa.concat_tables(out)
+        return _done(out)
 
-    answers = wanted.join(entries, ["length", "key"]).select("block", "key", "n", "weight")
+    answers = found.select("block", "key", "n").unionByName(weights, allowMissingColumns=True)
     kind = rows.schema["id"].dataType.simpleString()
     schema = f"id {kind}, learned boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
     scored = dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, schema)
