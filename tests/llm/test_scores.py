@@ -112,3 +112,13 @@ def test_blocks_exchange_each_run_once(spark, tmp_path, monkeypatch):
     found = spark.read.parquet(str(tmp_path / "found")).filter("length = 2")
     # "red green", "green blue", "blue red", the start and the end of a text
     assert found.select(F.sum(F.size("key"))).first()[0] == 5 and found.count() <= 5
+
+
+def test_quality_learns_from_every_labelled_text(spark, tmp_path, monkeypatch):
+    # Made-up texts, more of each class than fit into a small sample.
+    monkeypatch.setattr(quality, "run_dir", lambda spark, job: str(tmp_path))
+    texts = [("calm river stone garden " * 5, 1)] * 3500 + [("calm river # $ % " * 5, 0)] * 4500
+    docs = spark.createDataFrame([(i, t, y) for i, (t, y) in enumerate(texts)], "doc_id long, text string, quality int").repartition(4)
+    scored = quality.quality_scores(docs.select("doc_id", "text"), docs.select("doc_id", "quality"), F.lit(True))
+    assert {(r.doc_id < 3500, r.score >= quality.THRESHOLD) for r in scored.collect()} == {(True, True), (False, False)}
+    assert spark.read.parquet(str(tmp_path / "labelled")).count() == len(texts)

@@ -1,4 +1,4 @@
-"""What the two document classifiers share: labelled samples, a logistic fit, and scoring in place."""
+"""What document classifiers use: labelled samples, a logistic fit, and scoring in place."""
 
 from __future__ import annotations
 
