@@ -46,3 +46,8 @@ def test_dashboard_filters_reach_the_dimension_scans(spark, sf001):
 def test_dedup_limits_before_the_shuffle(spark, sf001):
     plan = plan_of(E.clean_sales(spark, sf001))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_each_date_is_parsed_once_in_each_format(spark, sf0001):
+    plan = E.month_completeness(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("gettimestamp(") == 8, plan

@@ -21,17 +21,20 @@ DATE_FORMATS = {
 }
 
 
-def repaired_dates() -> Column:
-    """Order and ship date of a raw line, read in the one format that suits both, and its name.
+def with_repaired_dates(lines: DataFrame) -> DataFrame:
+    """Raw lines with ``_d``: order and ship date, read in the one format that suits both, and its name.
 
     A format suits a line if it reads each date that is there and the order is not later than its
     delivery. Of several, the one that puts the dates closest together is taken, since goods ship soon after
     they are ordered; then the first. Without any the dates are read day first and the name is null.
+    Each date is parsed once in each format.
     """
-    order, ship = null_if_missing("order_date"), null_if_missing("ship_date")
+    order, ship = F.col("_order"), F.col("_ship")
+    texts = lines.withColumns({"_order": null_if_missing("order_date"), "_ship": null_if_missing("ship_date")})
+    parsed = {f"{text}_{i}": parse(F.col(text)) for i, parse in enumerate(DATE_FORMATS.values()) for text in ("_order", "_ship")}
     readings = []
-    for place, (name, parse) in enumerate(DATE_FORMATS.items()):
-        ordered, shipped = parse(order), parse(ship)
+    for place, name in enumerate(DATE_FORMATS):
+        ordered, shipped = F.col(f"_order_{place}"), F.col(f"_ship_{place}")
         suits = (order.isNull() | (ordered <= received_day())) & (ship.isNull() | shipped.isNotNull())
         apart = F.coalesce(F.abs(F.datediff(shipped, ordered)), F.lit(0))
         reading = F.struct(
@@ -40,15 +43,16 @@ def repaired_dates() -> Column:
         )
         readings.append(F.when(F.coalesce(suits, F.lit(False)) & (order.isNotNull() | ship.isNotNull()), reading))
     plain = F.struct(
-        F.lit(0).alias("apart"), F.lit(0).alias("place"), parse_day_first(order).alias("order_date"),
-        parse_day_first(ship).alias("ship_date"), F.lit(None).cast("string").alias("date_format"),
+        F.lit(0).alias("apart"), F.lit(0).alias("place"), F.col("_order_0").alias("order_date"),
+        F.col("_ship_0").alias("ship_date"), F.lit(None).cast("string").alias("date_format"),
     )
-    return F.coalesce(F.array_min(F.array(*readings)), plain)
+    repaired = texts.withColumns(parsed).withColumn("_d", F.coalesce(F.array_min(F.array(*readings)), plain))
+    return repaired.drop("_order", "_ship", *parsed)
 
 
 def mixed_date_repair(extract: DataFrame) -> DataFrame:
-    """The dates of every line as :func:`repaired_dates` reads them."""
-    return extract.select(*LINEAGE, repaired_dates().alias("_d")).select(*LINEAGE, "_d.order_date", "_d.ship_date", "_d.date_format")
+    """The dates of every line as :func:`with_repaired_dates` reads them."""
+    return with_repaired_dates(extract).select(*LINEAGE, "_d.order_date", "_d.ship_date", "_d.date_format")
 
 
 def month_completeness(extract: DataFrame) -> DataFrame:
@@ -57,12 +61,12 @@ def month_completeness(extract: DataFrame) -> DataFrame:
     Lines are deduplicated and their dates repaired. The running sums go over one row per month and day.
     """
     sales = to_money(round_cents_half_even(parse_decimal("sales")))
-    lines = dedup_raw(extract).select(
-        F.trunc(repaired_dates()["order_date"], "month").alias("order_month"), received_day().alias("received_on"), sales.alias("_sales")
-    )
-    days = lines.filter(F.col("order_month").isNotNull()).groupBy("order_month", "received_on").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("_sales").alias("_sales")
+    lines = with_repaired_dates(dedup_raw(extract)).select(
+        F.trunc("_d.order_date", "month").alias("order_month"), received_day().alias("received_on"), sales.alias("_sales")
     )
+    # Lines without a month are one group each day, dropped once counted: a filter on the lines would repair every date twice.
+    days = lines.groupBy("order_month", "received_on").agg(F.count("order_month").alias("lines"), F.sum("_sales").alias("_sales"))
+    days = days.filter("lines > 0")
     month = Window.partitionBy("order_month")
     so_far = F.sum("_sales").over(month.orderBy("received_on").rowsBetween(Window.unboundedPreceding, 0))
     return days.withColumns({"_so_far": so_far, "_all": F.sum("_sales").over(month)}).select(
