@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from tillroll.operators.star import ADDRESS
 from tillroll.plans import delivery_queries as D
 from tillroll.plans import extract_queries as E
 from tillroll.plans import warehouse_queries as W
@@ -51,3 +52,9 @@ def test_dedup_limits_before_the_shuffle(spark, sf001):
 def test_each_date_is_parsed_once_in_each_format(spark, sf0001):
     plan = E.month_completeness(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("gettimestamp(") == 8, plan
+
+
+@pytest.mark.parametrize("query, columns", [(E.location_lookup_conflicts, ADDRESS)])
+def test_only_needed_columns_are_staged(spark, sf0001, query, columns):
+    staged = [f for f in query(spark, sf0001).inputFiles() if "clean_lines" in f]
+    assert set(spark.read.parquet(staged[0]).columns) == set(columns)

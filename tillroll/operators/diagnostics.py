@@ -13,6 +13,9 @@ from tillroll.operators.cleaning import DEDUP_KEYS, clean_lines
 from tillroll.operators.star import ADDRESS, LOCATION_LOOKUP
 from tillroll.schema import LINEAGE, PARSED, SOURCE_ORDER
 
+#: What :func:`load_counts` needs of the cleaned lines.
+COUNTED = ("customer_id", "product_id", "order_date", *ADDRESS, "bad_order_date", "bad_ship_date", "bad_number")
+
 
 def _parsers():
     return {

@@ -6,6 +6,8 @@ and returns a DataFrame over the whole extract.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import cleaning, corrections, diagnostics, history, reports
@@ -32,19 +34,20 @@ def _clean(spark: SparkSession, base_dir: str) -> DataFrame:
     return cleaning.clean_sales(read_extract(spark, base_dir))
 
 
-def _staged_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Cleaned, deduplicated lines with parse flags, staged once in a run folder.
+def _staged_lines(spark: SparkSession, base_dir: str, columns: Sequence[str] = cleaning.CLEAN_COLUMNS) -> DataFrame:
+    """Cleaned, deduplicated lines, staged once in a run folder with the ``columns`` that are needed.
 
     The dimensions and the fact each read the staged table, so the extract is
-    deduplicated and cleaned once however many tables are built from it.
+    deduplicated and cleaned once however many tables are built from it. Fields that no column
+    needs are neither read nor shuffled.
     """
-    lines = cleaning.clean_lines(read_extract(spark, base_dir))
+    lines = cleaning.clean_lines(read_extract(spark, base_dir)).select(*columns)
     return stage(lines, f"{run_dir(spark, 'star')}/clean_lines")
 
 
 def built_star(spark: SparkSession, base_dir: str) -> Star:
     """The star built from the whole extract."""
-    return build_star(_staged_lines(spark, base_dir).select(*cleaning.CLEAN_COLUMNS))[0]
+    return build_star(_staged_lines(spark, base_dir))[0]
 
 
 def extract_typed_read(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -131,12 +134,12 @@ def fact_orders(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def load_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows read, duplicates removed, dimension sizes, fact rows and parse failures."""
-    return diagnostics.load_counts(read_extract(spark, base_dir), _staged_lines(spark, base_dir))
+    return diagnostics.load_counts(read_extract(spark, base_dir), _staged_lines(spark, base_dir, diagnostics.COUNTED))
 
 
 def location_lookup_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Addresses that match several location rows and so multiply fact rows."""
-    clean = _staged_lines(spark, base_dir).select(*cleaning.CLEAN_COLUMNS)
+    clean = _staged_lines(spark, base_dir, ADDRESS)
     return diagnostics.location_lookup_conflicts(clean, clean.select(*ADDRESS).distinct())
 
 
