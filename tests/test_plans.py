@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from tillroll.operators.diagnostics import COUNTED
 from tillroll.operators.star import ADDRESS
 from tillroll.plans import delivery_queries as D
 from tillroll.plans import extract_queries as E
@@ -54,7 +55,7 @@ def test_each_date_is_parsed_once_in_each_format(spark, sf0001):
     assert plan.count("gettimestamp(") == 8, plan
 
 
-@pytest.mark.parametrize("query, columns", [(E.location_lookup_conflicts, ADDRESS)])
+@pytest.mark.parametrize("query, columns", [(E.location_lookup_conflicts, ADDRESS), (E.load_counts, COUNTED)])
 def test_only_needed_columns_are_staged(spark, sf0001, query, columns):
     staged = [f for f in query(spark, sf0001).inputFiles() if "clean_lines" in f]
     assert set(spark.read.parquet(staged[0]).columns) == set(columns)
