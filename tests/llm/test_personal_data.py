@@ -4,6 +4,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tillroll.llm.personal_data import KINDS, exact_spans, find_spans, fit_detector, personal_data
 
@@ -83,6 +84,15 @@ def test_trees_find_what_patterns_miss(spark, corpus):
     assert missed <= 20 and clean <= 2
 
 
+def test_trees_learn_from_every_document(spark):
+    # Made up: thousands of documents with plain numbers only, and keys in those whose ids have the largest hashes.
+    last = {r.id for r in spark.range(9000).orderBy(F.xxhash64("id").desc()).limit(40).collect()}
+    plain = [(i, f"in {i % 900 + 100} and 2.{i}") for i in range(9000)]
+    keys = [(i, f'token = "{random.Random(i).randbytes(20).hex()}"' if i in last else text) for i, text in plain]
+    assert fit_detector(spark.createDataFrame(plain, "doc_id long, text string")) is None
+    assert fit_detector(spark.createDataFrame(keys, "doc_id long, text string")) is not None
+
+
 def test_each_document_has_its_spans(spark, corpus):
     detector = fit_detector(corpus)
     assert fit_detector(corpus).threshold == detector.threshold  # learning again gives the same

@@ -3,7 +3,7 @@
 Four kinds have patterns of their own (mail and network addresses, card and phone numbers), whose matches are
 always reported. Real texts also hold what the patterns miss: mistyped card numbers, phone numbers without a
 country code, keys and tokens. Generous generators propose such spans, which may overlap, and boosted trees
-judge them by their format and by the words in front of them. The trees learn from the corpus itself: proposals
+judge them by their format and by the words in front of them. The trees learn from the whole corpus: proposals
 that a pattern confirms, and keys that are named as such, against all those that look nothing like either.
 The threshold is set on proposals that the trees did not learn from.
 """
@@ -20,14 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from tillroll.llm.boosting import Trees, fit_trees
+from tillroll.llm.boosting import Trees, bin_edges, fit_trees, matrix
 from tillroll.llm.words import slices
+from tillroll.session import run_dir
+from tillroll.sinks.staging import stage
 
-#: The trees learn from the proposals in at most so many documents, with so many characters in all ...
-SAMPLE_ROWS = 4000
-SAMPLE_CHARACTERS = 12_000_000
-#: ... and from so many proposals at most.
-SAMPLE_PROPOSALS = 20_000
+#: Scores are told apart in so many steps while the threshold is set.
+STEPS = 10_000
 #: Of the proposals accepted while the threshold is set, at least this share must be right.
 PRECISION = 0.98
 
@@ -131,29 +130,46 @@ class Detector:
     threshold: float
 
 
-def fit_detector(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> Detector | None:
-    """Learn from a bounded sample of the documents, chosen by a hash of their ids before texts are moved.
+def fit_detector(docs: DataFrame, text_column: str = "text") -> Detector | None:
+    """Learn from the proposals in all documents; a third of the distinct ones sets the threshold.
 
-    Returns None where the sample holds no personal data or nothing else: then only the patterns count.
+    Equal proposals are one row with a count. Returns None where the documents hold no personal data or
+    nothing else: then only the patterns count.
     """
-    texts = docs.filter(F.length(text_column) > 0).select(F.xxhash64(id_column).alias("order"), F.col(text_column).cast("string").alias("text"))
-    drawn = texts.select("order", F.length("text").alias("size")).orderBy("order", "size").limit(SAMPLE_ROWS).collect()
-    chosen, used = set(), 0
-    for r in drawn:
-        if used + r["size"] <= SAMPLE_CHARACTERS:
-            used += r["size"]
-            chosen.add(r["order"])
-    sample = texts.filter(F.col("order").isin(*chosen)).select("text").mapInArrow(_examples, "row array<double>")
-    rows = sample.orderBy(F.xxhash64("row"), "row").limit(SAMPLE_PROPOSALS).collect()
-    table = np.array([r[0] for r in rows])
-    if not len(rows) or not 0 < table[:, 0].mean() < 1:
+    folder = run_dir(docs.sparkSession, "personal-data")
+    texts = docs.filter(F.length(text_column) > 0).select(F.col(text_column).cast("string").alias("text"))
+    rows = texts.mapInArrow(_examples, "row array<double>").groupBy("row").agg(F.count(F.lit(1)).alias("n"))
+    rows = stage(rows.withColumn("held", F.pmod(F.xxhash64("row"), F.lit(3)) == 0), f"{folder}/proposals")
+    # Features are counts up to 512 and their ratios, so there is an end to their distinct values.
+    values = rows.select("n", F.posexplode("row").alias("place", "value")).groupBy("place", "value").agg(F.sum("n").alias("n")).toPandas()
+    columns = [(own["value"].to_numpy(), own["n"].to_numpy()) for _, own in values.groupby("place")]
+    if not columns or len(columns[0][0]) < 2:  # the label is the first column
         return None
-    learn = np.arange(len(rows)) % 3 > 0
-    trees = fit_trees(table[learn, 1:], table[learn, 0])
-    scores, right = trees.score(table[~learn, 1:]), table[~learn, 0]
-    order = np.argsort(-scores, kind="stable")
-    good = np.flatnonzero(np.cumsum(right[order]) >= PRECISION * np.arange(1, len(order) + 1))
-    return Detector(trees, max(float(scores[order][good[-1]]), 0.5)) if len(good) else None
+    edges = [bin_edges(*own) for own in columns[1:]]
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            table = matrix(batch["row"], len(edges) + 1)
+            x = np.stack([np.searchsorted(e, own) for e, own in zip(edges, table[:, 1:].T, strict=True)], 1)
+            lists = pa.ListArray.from_arrays(pa.array(np.arange(len(x) + 1) * len(edges), pa.int32()), pa.array(x.ravel(), pa.int32()))
+            yield pa.RecordBatch.from_arrays([lists, pa.array(table[:, 0].astype(np.int32)), batch["n"]], ["x", "y", "n"])
+
+    learn = rows.filter("NOT held").mapInArrow(cut, "x array<int>, y int, n bigint").groupBy("x", "y").agg(F.sum("n").alias("n"))
+    learn = stage(learn, f"{folder}/binned")
+    if learn.select("y").distinct().count() < 2:
+        return None
+    trees = fit_trees(learn, edges)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            table = matrix(batch["row"], len(edges) + 1)
+            steps = (trees.score(table[:, 1:]) * STEPS).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(steps), pa.array(table[:, 0]), batch["n"]], ["step", "right", "n"])
+
+    held = rows.filter("held").mapInArrow(score, "step bigint, right double, n bigint")
+    steps = held.groupBy("step").agg(F.sum(F.col("right") * F.col("n")).alias("right"), F.sum("n").alias("n")).orderBy(F.desc("step")).toPandas()
+    good = np.flatnonzero(steps["right"].cumsum() >= PRECISION * steps["n"].cumsum())
+    return Detector(trees, max(float(steps["step"][good[-1]]) / STEPS, 0.5)) if len(good) else None
 
 
 def find_spans(text: str, detector: Detector | None) -> list[tuple[int, int, str, bool]]:
