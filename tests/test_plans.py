@@ -50,6 +50,11 @@ def test_dedup_limits_before_the_shuffle(spark, sf001):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
+def test_whole_lines_are_sorted_only_behind_the_shuffle(spark, sf0001):
+    _, dealt, below = plan_of(E.clean_sales(spark, sf0001)).partition("REPARTITION_BY_COL")
+    assert dealt and "Sort" not in below.partition("FileScan")[0]
+
+
 def test_each_date_is_parsed_once_in_each_format(spark, sf0001):
     plan = E.month_completeness(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("gettimestamp(") == 8, plan
